@@ -61,7 +61,6 @@ def publish_table_rows(df: DataFrame, key_column: str) -> DataFrame:
 # Outbox ids are time-ordered: (ms since 2020-01-01) << 22 | worker << 12 | sequence.
 OUTBOX_ID_EPOCH_MS = 1_577_836_800_000
 OUTBOX_ID_TIME_SHIFT = 22
-ONE_DAY = F.expr("INTERVAL 1 DAY")
 
 
 def outbox_id_time(outbox_id: Column) -> Column:
@@ -72,8 +71,8 @@ def outbox_time_reason(created_at: Column, id_time: Column) -> Column:
     """Why an outbox row's time is impossible, or null when it is fine."""
     return (F.when(created_at.isNull(), F.lit("null_time"))
             .when(created_at < F.timestamp_millis(F.lit(OUTBOX_ID_EPOCH_MS)), F.lit("before_epoch"))
-            .when(created_at > id_time + ONE_DAY, F.lit("future"))
-            .when(created_at < id_time - ONE_DAY, F.lit("stale")))
+            .when(created_at > id_time + F.expr("INTERVAL 1 DAY"), F.lit("future"))
+            .when(created_at < id_time - F.expr("INTERVAL 1 DAY"), F.lit("stale")))
 
 
 def check_outbox_times(outbox: DataFrame) -> DataFrame:

@@ -86,3 +86,118 @@ def offset_resets(spark: SparkSession, root: str) -> DataFrame:
 def commit_stalls(spark: SparkSession, root: str, threshold_hours: int = 3) -> DataFrame:
     """Periods longer than the threshold without a commit, per group and partition."""
     return consumers.commit_stalls(tables.committed_offsets(spark, root), threshold_hours * 3600)
+
+
+# Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
+
+PARTITION_STATS_SQL = """
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_time, max("timestamp") AS max_time
+FROM topic_log GROUP BY topic, "partition"
+"""
+
+HOURLY_TOPIC_VOLUME_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes, count(DISTINCT key) AS distinct_keys
+FROM topic_log GROUP BY 1, 2
+"""
+
+KEY_SKEW_TOP_KEYS_SQL = """
+WITH c AS (SELECT topic, key, count(*) AS records FROM topic_log WHERE key IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT topic, count(*) AS n FROM topic_log GROUP BY 1),
+     r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key) AS rk FROM c)
+SELECT r.topic, CAST(rk AS INTEGER) AS rank, key, records, records / n AS share
+FROM r JOIN t USING (topic) WHERE rk <= 10
+"""
+
+OVERSIZE_PAYLOADS_SQL = """
+SELECT topic, CAST(rk AS INTEGER) AS rank, "partition", "offset", value_bytes FROM (
+  SELECT topic, "partition", "offset", octet_length(value) AS value_bytes,
+         row_number() OVER (PARTITION BY topic ORDER BY octet_length(value) DESC, "partition", "offset") AS rk
+  FROM topic_log WHERE value IS NOT NULL) WHERE rk <= 20
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+     l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS p FROM o)
+SELECT topic, "partition", p + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - p - 1 AS missing
+FROM l WHERE "offset" - p > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH q AS (
+  SELECT "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM topic_log WHERE topic = 'quick-messages')
+SELECT "partition", "offset", "timestamp", (epoch_us(seen) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM q WHERE epoch_us(seen) - epoch_us("timestamp") > 60000000
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", first_offset FROM (
+  SELECT topic, "partition", "offset",
+         min("offset") OVER (PARTITION BY topic, "partition", key, value, "timestamp") AS first_offset
+  FROM topic_log) WHERE "offset" > first_offset
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT topic, "partition", key, "offset", value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS r
+  FROM topic_log WHERE key IS NOT NULL) WHERE r = 1 AND value IS NOT NULL
+"""
+
+TOMBSTONE_KEYS_SQL = """
+WITH k AS (SELECT topic, key, count(DISTINCT "partition") AS np FROM topic_log WHERE key IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT t.topic, t.key, t.value IS NULL AS tomb,
+                  CASE WHEN np = 1 THEN row_number() OVER (PARTITION BY t.topic, t.key ORDER BY "offset")
+                       ELSE row_number() OVER (PARTITION BY t.topic, t.key ORDER BY "timestamp", "offset", "partition")
+                  END AS pos
+           FROM topic_log t JOIN k USING (topic, key))
+SELECT topic, key, count(*) FILTER (WHERE tomb) AS tombstones,
+       coalesce(max(pos) FILTER (WHERE NOT tomb) > min(pos) FILTER (WHERE tomb), false) AS revived
+FROM r GROUP BY 1, 2 HAVING count(*) FILTER (WHERE tomb) > 0
+"""
+
+_LATEST_COMMITS = """
+  SELECT group_id, topic, "partition", committed_offset, commit_time,
+         row_number() OVER (PARTITION BY group_id, topic, "partition"
+                            ORDER BY commit_time DESC, committed_offset DESC) AS r
+  FROM committed_offsets"""
+
+CONSUMER_LAG_SQL = f"""
+WITH l AS ({_LATEST_COMMITS}),
+     e AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM topic_log GROUP BY 1, 2)
+SELECT l.group_id, l.topic, l."partition", committed_offset, commit_time, log_end_offset,
+       log_end_offset - committed_offset AS lag
+FROM l LEFT JOIN e USING (topic, "partition") WHERE r = 1
+"""
+
+RESUME_FROM_COMMITS_SQL = f"""
+WITH l AS (SELECT * FROM ({_LATEST_COMMITS}) WHERE r = 1 AND group_id = 'dw-loader'),
+     tp AS (SELECT DISTINCT topic FROM l)
+SELECT t.topic, t."partition", t."offset"
+FROM topic_log t JOIN tp USING (topic)
+LEFT JOIN l ON l.topic = t.topic AND l."partition" = t."partition"
+WHERE l.committed_offset IS NULL OR t."offset" >= l.committed_offset
+"""
+
+OFFSET_RESETS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM committed_offsets),
+     l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                                 ORDER BY commit_time, committed_offset) AS p FROM d)
+SELECT group_id, topic, "partition", commit_time, committed_offset, p AS previous_offset, p - committed_offset AS rewind
+FROM l WHERE committed_offset < p
+"""
+
+COMMIT_STALLS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_time FROM committed_offsets),
+     l AS (SELECT *, lag(commit_time) OVER (PARTITION BY group_id, topic, "partition" ORDER BY commit_time) AS p FROM d)
+SELECT group_id, topic, "partition", p AS stall_start, commit_time AS stall_end,
+       (epoch_us(commit_time) - epoch_us(p)) // 1000000 AS stall_seconds
+FROM l WHERE epoch_us(commit_time) - epoch_us(p) > 10800000000
+"""

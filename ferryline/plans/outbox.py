@@ -44,3 +44,69 @@ def stamp_by_route_pattern(spark: SparkSession, root: str) -> DataFrame:
 def producer_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions of each producer, split by five-minute silences."""
     return publish.producer_sessions(tables.outbox(spark, root))
+
+
+# Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
+
+_STAMPED_OUTBOX = """
+  SELECT outbox_id, created_at, topic, md5(CAST(outbox_id AS VARCHAR)) AS h FROM outbox"""
+
+PUBLISH_OUTBOX_SQL = f"""
+WITH s AS ({_STAMPED_OUTBOX}),
+     m AS (SELECT outbox_id, topic, h,
+                  'FastMessage_' || (epoch_us(created_at) // 1000) AS name,
+                  h[1:8] || '-' || h[9:12] || '-4' || h[14:16] || '-8' || h[18:20] || '-' || h[21:32] AS eventId,
+                  strftime(created_at, '%Y-%m-%d %H:%M:%S') || '.' || minute(created_at) || second(created_at)
+                    AS ingestionTs
+           FROM s)
+SELECT outbox_id,
+       CAST(CAST('0x' || h[1:8] AS BIGINT) % 2147483648 AS VARCHAR) AS key,
+       CASE WHEN name IS NULL THEN CAST(json_object('eventId', eventId) AS VARCHAR)
+            ELSE CAST(json_object('name', name, 'eventId', eventId, 'ingestionTs', ingestionTs) AS VARCHAR) END
+         AS value,
+       coalesce(topic, 'quick-messages') AS topic
+FROM m
+"""
+
+PUBLISH_EVENTS_SQL = """
+WITH s AS (SELECT event_id, ts, md5(CAST(event_id AS VARCHAR)) AS h FROM events),
+     m AS (SELECT event_id, h, 'FastMessage_' || (epoch_us(ts) // 1000) AS name,
+                  h[1:8] || '-' || h[9:12] || '-4' || h[14:16] || '-8' || h[18:20] || '-' || h[21:32] AS eventId,
+                  strftime(ts, '%Y-%m-%d %H:%M:%S') || '.' || minute(ts) || second(ts) AS ingestionTs
+           FROM s)
+SELECT event_id,
+       CAST(CAST('0x' || h[1:8] AS BIGINT) % 2147483648 AS VARCHAR) AS key,
+       CASE WHEN name IS NULL THEN CAST(json_object('eventId', eventId) AS VARCHAR)
+            ELSE CAST(json_object('name', name, 'eventId', eventId, 'ingestionTs', ingestionTs) AS VARCHAR) END
+         AS value
+FROM m
+"""
+
+OUTBOX_TIME_CHECK_SQL = """
+SELECT * FROM (
+  SELECT outbox_id, id_time, created_at,
+         CASE WHEN created_at IS NULL THEN 'null_time'
+              WHEN created_at < TIMESTAMPTZ '2020-01-01 00:00:00+00' THEN 'before_epoch'
+              WHEN created_at > id_time + INTERVAL 1 DAY THEN 'future'
+              WHEN created_at < id_time - INTERVAL 1 DAY THEN 'stale' END AS reason
+  FROM (SELECT outbox_id, created_at,
+               CAST(epoch_ms((outbox_id >> 22) + 1577836800000) AS TIMESTAMPTZ) AS id_time FROM outbox))
+WHERE reason IS NOT NULL
+"""
+
+OUTBOX_UNROUTED_SQL = """
+WITH r AS (SELECT topic, bool_or(active) AS any_active FROM topic_routes GROUP BY topic)
+SELECT outbox_id, coalesce(o.topic, 'quick-messages') AS route_topic, r.topic IS NOT NULL AS known
+FROM outbox o LEFT JOIN r ON r.topic = coalesce(o.topic, 'quick-messages')
+WHERE NOT coalesce(r.any_active, false)
+"""
+
+PRODUCER_SESSIONS_SQL = """
+WITH o AS (SELECT producer, created_at, outbox_id FROM outbox WHERE created_at IS NOT NULL),
+     l AS (SELECT *, lag(created_at) OVER (PARTITION BY producer ORDER BY created_at, outbox_id) AS p FROM o),
+     s AS (SELECT *, sum(CASE WHEN p IS NULL OR epoch_us(created_at) - epoch_us(p) > 300000000 THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY producer ORDER BY created_at, outbox_id ROWS UNBOUNDED PRECEDING) AS sid
+           FROM l)
+SELECT producer, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS rows
+FROM s GROUP BY producer, sid
+"""

@@ -60,3 +60,19 @@ def approx_distinct_events_daily(spark: SparkSession, root: str, rsd: float = 0.
     d = ingest.decode_payloads(tables.envelopes(spark, root)).where(F.col("eventId").isNotNull())
     return (d.groupBy(times.utc_date(times.parse_rfc3339(F.col("publishTime"))).alias("day"))
             .agg(F.approx_count_distinct("eventId", rsd).alias("approx_events")))
+
+
+# Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
+# Publish times are cut to microseconds before they are read.
+_PUBLISH_INSTANT = r"CAST(regexp_replace(publishTime, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)"
+
+BATCH_COUNTS_SQL = f"""
+SELECT CAST(make_timestamp((epoch_us({_PUBLISH_INSTANT}) // 10000000) * 10000000) AS TIMESTAMPTZ) AS window_start,
+       count(*) AS message_rows
+FROM envelopes GROUP BY 1
+"""
+
+DEDUPE_REDELIVERED_SQL = """
+SELECT messageId, any_value(recordData) AS recordData, any_value(publishTime) AS publishTime
+FROM envelopes GROUP BY messageId
+"""
