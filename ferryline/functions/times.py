@@ -28,8 +28,10 @@ def _epoch_ntz() -> Column:
 
 
 def floor_div(x: Column, n: int) -> Column:
-    """Integer division rounding towards minus infinity, exact for any BIGINT."""
-    return F.floor(x.cast("decimal(38,0)") / F.lit(n)).cast("bigint")
+    """Integer division rounding towards minus infinity, exact for any BIGINT: subtract
+    the non-negative remainder, then divide exactly."""
+    d = F.lit(n).cast("bigint")
+    return F.call_function("div", x.cast("bigint") - F.pmod(x.cast("bigint"), d), d)
 
 
 def floor_to(x: Column, n: int) -> Column:

@@ -95,3 +95,16 @@ def ingest_partitioned_by_date(spark: SparkSession, root: str) -> DataFrame:
     jobs.ingest(env, table, load_time=LOAD_TIME, partition_by=["event_date"],
                 extra={"event_date": ingest_ops.event_date(F.col("recordName"))})
     return read_warehouse(spark, table, [T.StructField("event_date", T.DateType())])
+
+
+# Reference SQL (DuckDB, session time zone UTC): the warehouse rows events_to_warehouse
+# returns, with the event's ts read as a UTC wall time.
+EVENTS_TO_WAREHOUSE_SQL = """
+WITH s AS (SELECT event_id, ts, md5(CAST(event_id AS VARCHAR)) AS h FROM events)
+SELECT event_id,
+       'FastMessage_' || (epoch_us(ts) // 1000) AS recordName,
+       h[1:8] || '-' || h[9:12] || '-4' || h[14:16] || '-8' || h[18:20] || '-' || h[21:32] AS recordEvent,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') || '.' || minute(ts) || second(ts) AS recordTs,
+       '2024-02-01 00:07:09.79' AS loadTs
+FROM s
+"""
