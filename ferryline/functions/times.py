@@ -40,8 +40,10 @@ def floor_to(x: Column, n: int) -> Column:
 
 
 def wall_micros(ntz: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a wall time (TIMESTAMP_NTZ)."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
+    """Microseconds since 1970-01-01 00:00:00 of a wall time (TIMESTAMP_NTZ), built from
+    its date and time fields in UTC so that no daylight-saving rule of the session zone
+    can shift it."""
+    return F.unix_micros(instant_of_utc_wall(ntz))
 
 
 def utc_wall(ts: Column) -> Column:
@@ -51,7 +53,8 @@ def utc_wall(ts: Column) -> Column:
 
 def instant_of_utc_wall(ntz: Column) -> Column:
     """Read a wall time (TIMESTAMP_NTZ) as a UTC instant (TIMESTAMP)."""
-    return F.timestamp_micros(wall_micros(ntz))
+    return F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+                            F.date_part(F.lit("SECOND"), ntz), F.lit("UTC"))
 
 
 def epoch_millis(ts: Column) -> Column:

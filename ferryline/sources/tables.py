@@ -75,13 +75,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a scan yields fewer splits than the cluster runs tasks at
+    once, as a single unsplittable file does; large tables already scan in parallel and
+    pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``, with the declared schema when there is one."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return spread(reader.parquet(table_path(root, name)))
 
 
 def topic_log(spark: SparkSession, root: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_route_pattern_formats(spark):
 
 def test_schema_types_parse():
     assert isinstance(payloads.declared_schema("a STRING"), T.StructType)
+
+
+def test_wall_epoch_is_exact_in_a_daylight_saving_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2024-07-01 12:00:00.123456",)], "w STRING").select(F.to_timestamp_ntz("w").alias("w"))
+        assert df.select(times.wall_micros(F.col("w"))).first()[0] == 1719835200123456
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
