@@ -73,6 +73,49 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str) -
     return sinks.append(new, table)
 
 
+def publish_checked_outbox(outbox: DataFrame, sink: str, quarantine: str, *, fmt: str = "parquet",
+                           options: dict[str, str] | None = None) -> tuple[int, int]:
+    """Hold back outbox rows with impossible times in a quarantine table, with the
+    reason, and publish only the rows that pass."""
+    checked = publish_ops.check_outbox_times(outbox)
+    held = sinks.append(checked.where(F.col("reason").isNotNull())
+                        .select("outbox_id", "id_time", "created_at", "reason"), quarantine)
+    passing = checked.where(F.col("reason").isNull()).select(*outbox.columns)
+    records = publish_ops.publish_outbox(passing).select("key", "value", "topic")
+    return sinks.write_topic(records, sink, fmt=fmt, options=options), held
+
+
+def write_review(rows: DataFrame, table: str, failing: F.Column | None = None) -> int:
+    """Append the rows that need a person's attention (all rows when ``failing`` is
+    None) to a review table."""
+    return sinks.append(rows if failing is None else rows.where(failing), table)
+
+
+def backfill_unloaded(unloaded: DataFrame, table: str, *, load_time: datetime | str | None = None) -> int:
+    """Append messages that never reached the warehouse, as warehouse rows."""
+    rows = ingest_ops.to_warehouse_rows(unloaded, ingest_ops.load_time(load_time))
+    return sinks.append_by_position(rows, table, ingest_ops.WAREHOUSE_COLUMNS)
+
+
+def replace_table(spark: SparkSession, name: str, rows: DataFrame, location: str) -> str:
+    """Replace the contents of catalog table ``name`` in one atomic step.
+
+    The new contents are written to a fresh folder under ``location``; only then is the
+    table pointed at it, so readers see either the old table or the new one, and the
+    rewrite can read the table it replaces. The old folder is left as it was.
+    """
+    import uuid
+
+    target = f"{location.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(target)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=target, source="parquet")
+    return target
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("ferryline").getOrCreate()
 
