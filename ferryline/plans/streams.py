@@ -256,3 +256,12 @@ def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+
+
+# Reference SQL (DuckDB, session time zone UTC): the envelopes the relay stream writes.
+RELAY_TOPIC_TO_SUBSCRIPTION_SQL = """
+SELECT value AS recordData,
+       topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS messageId,
+       strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS publishTime
+FROM topic_log WHERE topic = 'quick-messages' AND value IS NOT NULL
+"""
