@@ -37,24 +37,24 @@ def nearest_rank(df: DataFrame, group: Sequence[str], value: str,
     """Per group, for each ``name -> p`` in ``percents`` (p in whole percent, 1..100),
     the smallest value v such that at least p% of the group's values are at most v.
 
-    Returns one row per group with ``n`` and one column per name.
+    Returns one row per group with ``n`` (values), ``max`` and one column per name.
     """
     group = list(group)
     d = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     d = d.withColumn("_b", value_bucket(F.col("_v")))
-    counts = d.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = d.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_bmax"))
     wcum = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     wall = Window.partitionBy(*group)
     cum = counts.select(*group, "_b", "_c", F.sum("_c").over(wcum).alias("_cum"),
-                        F.sum("_c").over(wall).alias("n"))
+                        F.sum("_c").over(wall).alias("n"), F.max("_bmax").over(wall).alias("max"))
     wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(int(p)).alias("p")) for name, p in percents.items()])
     targets = (cum.select("*", F.explode(wanted).alias("_t"))
                .withColumn("_rank", ((F.col("_t.p") * F.col("n") + 99) / 100).cast("bigint"))
                .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-               .select(*group, "_b", "n", F.col("_t.name").alias("_name"),
+               .select(*group, "_b", "n", "max", F.col("_t.name").alias("_name"),
                        (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_pos")))
     picked = d.join(targets, on=group + ["_b"], how="inner")
     w = Window.partitionBy(*group, "_name").orderBy("_v")
     picked = picked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.col("_pos"))
     aggs = [F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in percents]
-    return picked.groupBy(*group).agg(F.max("n").alias("n"), *aggs)
+    return picked.groupBy(*group).agg(F.max("n").alias("n"), F.max("max").alias("max"), *aggs)

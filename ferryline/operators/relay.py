@@ -79,8 +79,7 @@ def relay_latency_hourly(latency: DataFrame) -> DataFrame:
     """Exact nearest-rank p50 and p99 and the maximum of relay latency per UTC hour."""
     rows = latency.select(times.utc_hour(F.col("timestamp")).alias("hour"), "latency_us")
     pct = nearest_rank(rows, ["hour"], "latency_us", {"p50_us": 50, "p99_us": 99})
-    mx = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("records"), F.max("latency_us").alias("max_us"))
-    return mx.join(pct.drop("n"), on="hour").select("hour", "records", "p50_us", "p99_us", "max_us")
+    return pct.select("hour", F.col("n").alias("records"), "p50_us", "p99_us", F.col("max").alias("max_us"))
 
 
 def relay_latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
