@@ -1,29 +1,24 @@
-"""Folders for job output and streaming checkpoints.
+"""Folders for job output, intermediate tables and streaming checkpoints.
 
-Jobs keep checkpoints and their tables under the shared folder the cluster names in
-``spark.checkpoint.dir``, so they survive the loss of any executor. Only a local
-session without that setting gets a fresh folder of its own.
+Everything that a job must find again lies in the shared folder the cluster names in
+``spark.checkpoint.dir``, so it survives the loss of any executor. Where that is unset, the
+folder lies in the session's warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
+    """The session's shared checkpoint folder, set here if it isn't yet."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="ferryline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -31,6 +26,19 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The frame's rows, computed now and kept in the shared folder; for small rows."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The frame's rows, computed now and kept as a compressed table in the shared folder."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
