@@ -8,6 +8,7 @@ leave open is merged at the end.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from ferryline.sources.workspace import saved
 
 #: Sequences that one task holds open, tasks whose open sequences are merged together, and words
 #: whose tokens a task remembers at a time.
-OPEN, MERGED_TASKS, REMEMBERED = 64, 32, 400_000
+OPEN, MERGED_TASKS, REMEMBERED = 64, 32, 1_000_000
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -29,8 +30,11 @@ _PIECE_SQL = ("doc_id long, start long, length long, ids binary, doc_tokens long
 
 
 class TokenIds:
-    """Token ids of UTF-8 texts, as little-endian 32-bit numbers. White space never takes part in
-    a token of the vocabularies meant here, so each distinct word is encoded once."""
+    """Token ids of UTF-8 texts, as little-endian 32-bit numbers.
+
+    Meant for vocabularies that ignore case, whose tokens never span white space, and which part a
+    letter from a full stop or comma. So each distinct word is encoded once, without its mark.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -40,19 +44,27 @@ class TokenIds:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
+    def encode(self, words: list[bytes]) -> None:
+        for k in range(0, len(words), 10_000):
+            part = words[k:k + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(
                     [w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+                ids = found.ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def learn(self, words: set[bytes]) -> None:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, words
+        marked = {w for w in new if w[-1:] in (b".", b",") and w[:-1].decode("utf-8", "replace")[-1:].isalpha()}
+        stems = {w[:-1] for w in marked} | (new - marked) | {b".", b","}
+        self.encode(list(stems.difference(self.known)))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         for k in range(0, len(texts), 256):
-            split = [t.split() for t in texts[k:k + 256]]
+            split = [t.lower().split() for t in texts[k:k + 256]]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
@@ -140,8 +152,8 @@ def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int = 1, size
 
     Returns doc_id, start (the document's tokens before the piece), length, ids (little-endian
     32-bit token ids), doc_tokens, sequence_id and offset (the sequence's tokens before it).
-    `tokenizer` is the path of a vocabulary file, on every executor, whose tokens never span white
-    space. Each document ends with `end_id`; a null or empty text is that id alone. A document is
+    `tokenizer` is the path of a vocabulary file, on every executor, of the kind that TokenIds
+    describes. Each document ends with `end_id`; a null or empty text is that id alone. A document is
     cut only where it is longer than a sequence. Repeated rows are packed as often as they come;
     a null doc_id stays null. Other columns are ignored.
     """
