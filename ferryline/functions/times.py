@@ -7,6 +7,8 @@ answer whatever ``spark.sql.session.timeZone`` the cluster runs with.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,12 +71,27 @@ def wall_epoch_millis(ntz: Column) -> Column:
 
 def format_utc(ts: Column, pattern: str) -> Column:
     """Format an instant in UTC with a Spark datetime pattern."""
-    return F.date_format(utc_wall(ts), pattern)
+    return format_wall(utc_wall(ts), pattern)
 
 
 def format_wall(ntz: Column, pattern: str) -> Column:
-    """Format a wall time (TIMESTAMP_NTZ) with a Spark datetime pattern."""
-    return F.date_format(ntz, pattern)
+    """Format a wall time (TIMESTAMP_NTZ) with a Spark datetime pattern.
+
+    Numeric fields are written from the time's parts, since ``date_format`` moves hours that the
+    session's zone skips. Patterns with other letters go to ``date_format``."""
+    pieces = [m[0] for m in re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|[^A-Za-z']+", pattern)]
+    fields = {"yyyy": F.year, "MM": F.month, "dd": F.dayofmonth, "HH": F.hour, "mm": F.minute, "ss": F.second,
+              "M": F.month, "d": F.dayofmonth, "H": F.hour, "m": F.minute, "s": F.second}
+    if any(p[0].isalpha() and p not in fields for p in pieces):
+        return F.date_format(ntz, pattern)
+    text = []
+    for p in pieces:
+        if p in fields:
+            number = fields[p](ntz).cast("string")
+            text.append(F.lpad(number, len(p), "0") if len(p) > 1 else number)
+        else:
+            text.append(F.lit(p[1:-1].replace("''", "'") or "'" if p[0] == "'" else p))
+    return F.concat(*text)
 
 
 def utc_floor(ts: Column, unit_micros: int) -> Column:

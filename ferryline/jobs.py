@@ -140,8 +140,10 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
     spark = _session()
     if a.job == "publish":
-        opts = sinks.kafka_options(a.bootstrap_servers, a.sink) if a.format == "kafka" else None
-        n = publish(spark.read.parquet(a.source), a.key, a.time, a.sink, fmt=a.format, options=opts)
+        rows = spark.read.parquet(a.source)
+        topic = None if "topic" in rows.columns else a.sink
+        opts = sinks.kafka_options(a.bootstrap_servers, topic) if a.format == "kafka" else None
+        n = publish(rows, a.key, a.time, a.sink, fmt=a.format, options=opts)
         log.info("published %d records", n)
     elif a.stream:
         from ferryline.streaming import ingest as stream_ingest

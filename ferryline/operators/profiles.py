@@ -115,7 +115,7 @@ def email_checks(records: DataFrame, schema: T.StructType) -> DataFrame:
     norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+\z", ""))
     d = d.withColumn("email_norm", norm)
     parts = F.split(F.col("email_norm"), "@", -1)
-    domain = parts[1]
+    domain = F.get(parts, F.lit(1))
     valid = ((F.size(parts) == 2) & ~F.col("email_norm").rlike(_WS) & (F.length(parts[0]) >= 1)
              & domain.contains(".") & ~domain.startswith(".") & ~domain.endswith("."))
     return d.select("partition", "offset", "email_norm", F.coalesce(valid, F.lit(False)).alias("valid"))

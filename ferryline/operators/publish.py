@@ -100,14 +100,14 @@ def stamp_by_route_pattern(outbox: DataFrame, routes: list[Route]) -> DataFrame:
     for r in routes:
         if r.time_pattern is None:
             continue
-        branch = F.date_format(wall, utc_pattern(r.time_pattern))
+        branch = times.format_wall(wall, utc_pattern(r.time_pattern))
         expr = F.when(topic == F.lit(r.topic), branch) if expr is None else expr.when(topic == F.lit(r.topic), branch)
     ingestion = F.lit(None).cast("string") if expr is None else expr
     return outbox.select("outbox_id", topic.alias("route_topic"), ingestion.alias("ingestionTs"))
 
 
 def producer_sessions(outbox: DataFrame, gap_seconds: int = 300,
-                      bucket_micros: int = times.MICROS_PER_HOUR) -> DataFrame:
+                      bucket_micros: int = 60 * times.MICROS_PER_SECOND) -> DataFrame:
     """Activity sessions per producer: a new session starts at a producer's first row
     and after every silence longer than ``gap_seconds``.
 

@@ -135,7 +135,7 @@ def relay_reconciliation(topic_log: DataFrame, envelopes: DataFrame) -> DataFram
             .withColumn("diff", F.col("subscription_messages") - F.col("topic_records")))
 
 
-def wrapped_windows(envelopes: DataFrame, bucket_micros: int = times.MICROS_PER_HOUR) -> DataFrame:
+def wrapped_windows(envelopes: DataFrame, bucket_micros: int = times.MICROS_PER_SECOND) -> DataFrame:
     """Time ranges in which consecutive subscription messages were all wrapped.
 
     Messages are ordered by publish instant, then message id as a number. A wrapped

@@ -31,7 +31,9 @@ RECORD_COLUMNS = ["recordName", "recordEvent", "recordTs"]
 
 
 def spool(df: DataFrame, folder: str, files: int, order: str | None = None) -> str:
-    """Write a table into ``files`` Parquet files, in ``order`` ranges when given."""
+    """Write a table into ``files`` Parquet files, or as many as its scan has tasks if those are
+    more, in ``order`` ranges when given."""
+    files = max(files, df.rdd.getNumPartitions())
     parts = df.repartitionByRange(files, order) if order else df.repartition(files)
     parts.write.mode("append").parquet(folder)
     return folder
@@ -81,12 +83,13 @@ def ingest_restart(spark: SparkSession, root: str, files: int = 6) -> DataFrame:
     archive = spool(tables.envelopes(spark, root), f"{run}/archive", files)
     rows = stream_ingest.warehouse_stream(read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1))
     q = stream_ingest.start_file_sink(rows, f"{run}/warehouse", f"{run}/checkpoint", trigger="0 seconds")
-    deadline = time.monotonic() + 300
-    while q.isActive and time.monotonic() < deadline:
+    while q.isActive:
         p = q.lastProgress
         if p is not None and p["batchId"] >= 1:
             break
         time.sleep(0.1)
+    if q.exception():
+        raise q.exception()
     q.stop()
     rows = stream_ingest.warehouse_stream(read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1))
     await_done(stream_ingest.start_file_sink(rows, f"{run}/warehouse", f"{run}/checkpoint"))
