@@ -44,10 +44,16 @@ def publish(rows: DataFrame, row_key: str, event_time: str, sink: str, *, topic:
 def ingest(envelopes: DataFrame, table: str, *, load_time: datetime | str | None = None,
            fmt: str = "parquet", options: dict[str, str] | None = None,
            partition_by: list[str] | None = None, extra: dict | None = None) -> int:
-    """Append one warehouse row per envelope; returns the rows written."""
+    """Append one warehouse row per envelope; returns the rows written. With no envelope
+    nothing is written. ``fmt="table"`` takes ``table`` as the name of an existing catalog table
+    and fills its columns by position."""
+    if envelopes.isEmpty():
+        return 0
     rows = ingest_ops.ingest_envelopes(envelopes, ingest_ops.load_time(load_time))
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
+    if fmt == "table":
+        return sinks.insert_into(rows, table)
     columns = list(ingest_ops.WAREHOUSE_COLUMNS) + list((extra or {}).keys())
     return sinks.append_by_position(rows, table, columns, fmt=fmt, options=options, partition_by=partition_by)
 

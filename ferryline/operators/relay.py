@@ -55,22 +55,23 @@ def envelope_payloads(envelopes: DataFrame) -> DataFrame:
     return own.unionByName(inner)
 
 
-def _payload_key(payload: Column) -> Column:
-    return F.xxhash64(payload)
+def _digest(payload: str) -> Column:
+    """Stands for a payload in joins, so that long ones aren't shuffled."""
+    return F.unhex(F.sha2(payload, 256)).alias("digest")
 
 
 def lost_records(topic_log: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Topic records whose payload never arrived on the subscription."""
-    cands = topic_candidates(topic_log).select("partition", "offset", "timestamp", F.col("value").alias("payload"))
-    arrived = envelope_payloads(envelopes).select("payload").distinct()
-    return cands.join(arrived, on="payload", how="left_anti").select("partition", "offset", "timestamp")
+    cands = topic_candidates(topic_log).select("partition", "offset", "timestamp", _digest("value"))
+    arrived = envelope_payloads(envelopes).select(_digest("payload")).distinct()
+    return cands.join(arrived, on="digest", how="left_anti").select("partition", "offset", "timestamp")
 
 
 def relay_latency(topic_log: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Microseconds from each topic record to the first envelope carrying its payload."""
-    cands = topic_candidates(topic_log).select("partition", "offset", "timestamp", F.col("value").alias("payload"))
-    first_seen = envelope_payloads(envelopes).groupBy("payload").agg(F.min("publish_us").alias("first_us"))
-    return (cands.join(first_seen, on="payload", how="inner")
+    cands = topic_candidates(topic_log).select("partition", "offset", "timestamp", _digest("value"))
+    first_seen = envelope_payloads(envelopes).groupBy(_digest("payload")).agg(F.min("publish_us").alias("first_us"))
+    return (cands.join(first_seen, on="digest", how="inner")
             .select("partition", "offset", "timestamp",
                     (F.col("first_us") - F.unix_micros("timestamp")).alias("latency_us")))
 
@@ -111,8 +112,9 @@ def relay_duplicates(envelopes: DataFrame) -> DataFrame:
 def foreign_messages(envelopes: DataFrame, topic_log: DataFrame) -> DataFrame:
     """Subscription messages whose payload (or inner payload) matches no topic value."""
     values = topic_log.where((F.col("topic") == F.lit(QUICK_TOPIC)) & F.col("value").isNotNull()) \
-        .select(F.col("value").alias("payload")).distinct()
-    matched = envelope_payloads(envelopes).join(values, on="payload", how="left_semi").select("messageId").distinct()
+        .select(_digest("value")).distinct()
+    matched = (envelope_payloads(envelopes).select("messageId", _digest("payload"))
+               .join(values, on="digest", how="left_semi").select("messageId").distinct())
     msgs = (envelopes.where(F.col("recordData").isNotNull() & (F.octet_length("recordData") > 0))
             .dropDuplicates(["messageId"]).select("messageId", "publishTime", "recordData"))
     return msgs.join(matched, on="messageId", how="left_anti")

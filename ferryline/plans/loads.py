@@ -13,7 +13,7 @@ from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import publish as publish_ops
 from ferryline.operators import relay as relay_ops
 from ferryline.sources import sinks, tables
-from ferryline.sources.workspace import new_run_folder
+from ferryline.sources.workspace import new_run_folder, path_exists
 
 # Load time used by the reproducible loads below.
 LOAD_TIME = "2026-03-16T00:07:09Z"
@@ -21,7 +21,10 @@ EVENTS_LOAD_TIME = "2024-02-01T00:07:09Z"
 
 
 def read_warehouse(spark: SparkSession, path: str, extra: list[T.StructField] | None = None) -> DataFrame:
+    """The rows of a warehouse folder; none if nothing was ever loaded."""
     schema = T.StructType(list(tables.WAREHOUSE_SCHEMA.fields) + list(extra or []))
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -1,19 +1,21 @@
 """Streaming jobs run to completion over a data folder, each in a fresh folder under
 the shared root, returning the table they wrote read back as a batch.
 
-Where a job's behaviour across micro-batches matters (restart, crash, backfill), the
-input is first spooled by Spark into several files, which the file source then takes
-a few at a time, as a subscription archive would arrive.
+Jobs whose point is a stop and a new start (restart, crash, late arrivals) get their input
+in two arrivals, each written with the parallelism of its scan. The others stream the table
+where it lies, in micro-batches of a bounded size.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.functions import times
 from ferryline.functions.payloads import declared_schema
@@ -24,37 +26,43 @@ from ferryline.sources.routes import active_routes
 from ferryline.sources.workspace import new_run_folder
 from ferryline.streaming import ingest as stream_ingest
 from ferryline.streaming import jobs as stream_jobs
-from ferryline.streaming.runtime import StreamFailed, await_done, read_stream
+from ferryline.streaming.runtime import BATCH_BYTES, StreamFailed, await_done, read_stream
 
 LOAD_TIME = "2026-03-16T00:07:09Z"
 RECORD_COLUMNS = ["recordName", "recordEvent", "recordTs"]
 
 
-def spool(df: DataFrame, folder: str, files: int, order: str | None = None) -> str:
-    """Write a table into ``files`` Parquet files, or as many as its scan has tasks if those are
-    more, in ``order`` ranges when given."""
-    files = max(files, df.rdd.getNumPartitions())
-    parts = df.repartitionByRange(files, order) if order else df.repartition(files)
-    parts.write.mode("append").parquet(folder)
-    return folder
+def arrive(rows: DataFrame, folder: str) -> None:
+    """Add rows to an archive folder, in as many files as their scan has tasks."""
+    rows.write.mode("append").parquet(folder)
 
 
-def spool_in_sequence(df: DataFrame, folder: str, slice_col: str) -> str:
-    """Write a table as one file per distinct value of ``slice_col``, in ascending
-    order and one write at a time, so a file source takes them in arrival order."""
-    values = [r[0] for r in df.select(slice_col).distinct().orderBy(slice_col).collect()]
-    for v in values:
-        cond = F.col(slice_col).isNull() if v is None else F.col(slice_col) == F.lit(v)
-        df.where(cond).drop(slice_col).coalesce(1).write.mode("append").parquet(folder)
-    return folder
+def in_two_arrivals(table: DataFrame, first: Column, folder: str, job: Callable[[DataFrame], None]) -> None:
+    """Let the rows that meet ``first`` arrive in a folder, run a job over its stream, then do the
+    same with the rest: the second run continues from the first one's checkpoint."""
+    first = F.coalesce(first, F.lit(False))
+    for part in (first, ~first):
+        arrive(table.where(part), folder)
+        job(read_stream(table.sparkSession, folder, table.schema))
 
 
-def _envelope_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, tables.ENVELOPE_SCHEMA, pattern="envelopes.parquet")
+def _half(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(2)) == 0
+
+
+def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of the data folder as a stream, be it one file or a folder of many. Spark takes
+    a single file as a stream only by a pattern, hence the braces."""
+    return read_stream(spark, tables.table_path(root, f"{{{name}}}"), schema, batch_bytes=batch_bytes)
+
+
+def _envelope_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _table_stream(spark, root, "envelopes", tables.ENVELOPE_SCHEMA, batch_bytes)
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, tables.TOPIC_RECORD_SCHEMA, pattern="topic_log.parquet")
+    return _table_stream(spark, root, "topic_log", tables.TOPIC_RECORD_SCHEMA)
 
 
 def _warehouse(spark: SparkSession, path: str) -> DataFrame:
@@ -68,31 +76,33 @@ def ingest_subscription_stream(spark: SparkSession, root: str) -> DataFrame:
     return _warehouse(spark, f"{run}/warehouse")
 
 
-def backfill_available_now(spark: SparkSession, root: str, files: int = 8, files_per_batch: int = 2) -> DataFrame:
-    """Backfill from an archive in bounded micro-batches, then stop."""
+def backfill_available_now(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Backfill from an archive in micro-batches of a bounded size, then stop."""
     run = new_run_folder(spark, "backfill_available_now")
-    archive = spool(tables.envelopes(spark, root), f"{run}/archive", files)
-    src = read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=files_per_batch)
-    stream_ingest.ingest_to_files(src, f"{run}/warehouse", f"{run}/checkpoint")
+    stream_ingest.ingest_to_files(_envelope_stream(spark, root, batch_bytes), f"{run}/warehouse", f"{run}/checkpoint")
     return _warehouse(spark, f"{run}/warehouse")
 
 
-def ingest_restart(spark: SparkSession, root: str, files: int = 6) -> DataFrame:
-    """Stop the ingest stream after some batches and start it again on the same checkpoint."""
+def ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the ingest stream once a batch is done and more input has arrived, and start it
+    again on the same checkpoint."""
     run = new_run_folder(spark, "ingest_restart")
-    archive = spool(tables.envelopes(spark, root), f"{run}/archive", files)
-    rows = stream_ingest.warehouse_stream(read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1))
-    q = stream_ingest.start_file_sink(rows, f"{run}/warehouse", f"{run}/checkpoint", trigger="0 seconds")
-    while q.isActive:
-        p = q.lastProgress
-        if p is not None and p["batchId"] >= 1:
-            break
+    envelopes, archive = tables.envelopes(spark, root), f"{run}/archive"
+    first = F.coalesce(_half("messageId"), F.lit(False))
+
+    def start(trigger: str | None) -> StreamingQuery:
+        rows = stream_ingest.warehouse_stream(read_stream(spark, archive, tables.ENVELOPE_SCHEMA))
+        return stream_ingest.start_file_sink(rows, f"{run}/warehouse", f"{run}/checkpoint", trigger=trigger)
+
+    arrive(envelopes.where(first), archive)
+    running = start("0 seconds")
+    while running.isActive and running.lastProgress is None:
         time.sleep(0.1)
-    if q.exception():
-        raise q.exception()
-    q.stop()
-    rows = stream_ingest.warehouse_stream(read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1))
-    await_done(stream_ingest.start_file_sink(rows, f"{run}/warehouse", f"{run}/checkpoint"))
+    arrive(envelopes.where(~first), archive)
+    if running.exception():
+        raise running.exception()
+    running.stop()
+    await_done(start(None))
     return _warehouse(spark, f"{run}/warehouse").select(*RECORD_COLUMNS)
 
 
@@ -100,26 +110,25 @@ class _InjectedFailure(RuntimeError):
     pass
 
 
-def ingest_crash_recovery(spark: SparkSession, root: str, files: int = 4, crash_batch: int = 1) -> DataFrame:
+def ingest_crash_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Fail right after writing a micro-batch, before it is recorded as done, then
     restart on the same checkpoint: the replayed batch replaces its own output."""
     run = new_run_folder(spark, "ingest_crash_recovery")
-    archive = spool(tables.envelopes(spark, root), f"{run}/archive", files)
 
     def crash(batch_id: int) -> None:
-        if batch_id == crash_batch:
-            raise _InjectedFailure(f"failure after writing batch {batch_id}")
-
-    src = read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1)
-    try:
-        stream_ingest.ingest_to_batches(src, f"{run}/warehouse", f"{run}/checkpoint", after_write=crash)
-    except StreamFailed as err:
-        if "failure after writing batch" not in str(err):
-            raise
-    else:
-        raise RuntimeError("the ingest stream was expected to fail at batch %d" % crash_batch)
-    src = read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1)
-    stream_ingest.ingest_to_batches(src, f"{run}/warehouse", f"{run}/checkpoint")
+        raise _InjectedFailure(f"failure after writing batch {batch_id}")
+
+    def ingest(envelopes: DataFrame) -> None:
+        try:
+            stream_ingest.ingest_to_batches(envelopes, f"{run}/warehouse", f"{run}/checkpoint", after_write=crash)
+        except StreamFailed as err:
+            if "failure after writing batch" not in str(err):
+                raise
+        else:
+            raise RuntimeError("the ingest stream was expected to fail after its first batch")
+        stream_ingest.ingest_to_batches(envelopes, f"{run}/warehouse", f"{run}/checkpoint")
+
+    in_two_arrivals(tables.envelopes(spark, root), _half("messageId"), f"{run}/archive", ingest)
     return spark.read.parquet(f"{run}/warehouse").select(*RECORD_COLUMNS)
 
 
@@ -143,41 +152,30 @@ def relay_topic_to_subscription(spark: SparkSession, root: str) -> DataFrame:
 def publish_outbox_stream(spark: SparkSession, root: str) -> DataFrame:
     """Publish outbox rows as they arrive; a restart on the checkpoint republishes nothing."""
     run = new_run_folder(spark, "publish_outbox_stream")
-    out = tables.outbox(spark, root)
-    half = F.pmod(F.col("outbox_id"), F.lit(2)) == 0
-    spool(out.where(half), f"{run}/arrivals", 2)
-    src = read_stream(spark, f"{run}/arrivals", tables.OUTBOX_SCHEMA, max_files=1)
-    stream_jobs.publish_outbox_stream(src, f"{run}/topic", f"{run}/checkpoint")
-    spool(out.where(~half), f"{run}/arrivals", 2)
-    src = read_stream(spark, f"{run}/arrivals", tables.OUTBOX_SCHEMA, max_files=1)
-    stream_jobs.publish_outbox_stream(src, f"{run}/topic", f"{run}/checkpoint")
+    in_two_arrivals(tables.outbox(spark, root), _half("outbox_id"), f"{run}/arrivals",
+                    lambda rows: stream_jobs.publish_outbox_stream(rows, f"{run}/topic", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/topic").select("outbox_id", "key", "value", "topic")
 
 
-def event_time_minute_counts(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def event_time_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per minute of event time, kept by a checkpointed streaming aggregation
     that is stopped and restarted midway."""
     run = new_run_folder(spark, "event_time_minute_counts")
-    env = tables.envelopes(spark, root)
-    first = F.pmod(F.xxhash64("messageId"), F.lit(2)) == 0
-    spool(env.where(first), f"{run}/arrivals", files // 2)
-    src = read_stream(spark, f"{run}/arrivals", tables.ENVELOPE_SCHEMA, max_files=1)
-    stream_jobs.event_time_minute_counts(src, f"{run}/counts", f"{run}/checkpoint")
-    spool(env.where(~first), f"{run}/arrivals", files // 2)
-    src = read_stream(spark, f"{run}/arrivals", tables.ENVELOPE_SCHEMA, max_files=1)
-    stream_jobs.event_time_minute_counts(src, f"{run}/counts", f"{run}/checkpoint")
+    in_two_arrivals(tables.envelopes(spark, root), _half("messageId"), f"{run}/arrivals",
+                    lambda rows: stream_jobs.event_time_minute_counts(rows, f"{run}/counts", f"{run}/checkpoint"))
     return stream_jobs.latest_updates(spark.read.parquet(f"{run}/counts"), ["window_start"])
 
 
 def watermarked_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One-minute event-time counts emitted once final under a ten-minute watermark;
-    the subscription arrives day by day, so late messages are really dropped."""
+    """One-minute event-time counts emitted once final under a ten-minute watermark. The later
+    half of the subscription arrives after the earlier one is counted, so messages of the later
+    half that are too late for the watermark are dropped."""
     run = new_run_folder(spark, "watermarked_window_counts")
-    env = tables.envelopes(spark, root).withColumn(
-        "_day", times.utc_date(times.parse_rfc3339(F.col("publishTime"))))
-    spool_in_sequence(env, f"{run}/arrivals", "_day")
-    src = read_stream(spark, f"{run}/arrivals", tables.ENVELOPE_SCHEMA, max_files=1)
-    stream_jobs.watermarked_window_counts(src, f"{run}/counts", f"{run}/checkpoint")
+    envelopes = tables.envelopes(spark, root)
+    published = F.unix_micros(times.parse_rfc3339(F.col("publishTime")))
+    middle = envelopes.agg(F.percentile_approx(published, 0.5)).first()[0]
+    in_two_arrivals(envelopes, published <= F.lit(middle), f"{run}/arrivals",
+                    lambda rows: stream_jobs.watermarked_window_counts(rows, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts")
 
 
@@ -193,12 +191,10 @@ def _profile_schema(spark: SparkSession, root: str) -> T.StructType:
     return route_schema(spark, root, profile_ops.PROFILE_TOPIC)
 
 
-def stream_profile_merge(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keep the profiles table current from the update stream, batch by batch."""
     run = new_run_folder(spark, "stream_profile_merge")
-    archive = spool(tables.topic_log(spark, root), f"{run}/log", files)
-    src = read_stream(spark, archive, tables.TOPIC_RECORD_SCHEMA, max_files=1)
-    stream_jobs.profile_merge_stream(src, f"{run}/merge_log", f"{run}/checkpoint")
+    stream_jobs.profile_merge_stream(_topic_stream(spark, root), f"{run}/merge_log", f"{run}/checkpoint")
     return stream_jobs.profiles_table(spark.read.parquet(f"{run}/merge_log"), _profile_schema(spark, root))
 
 
@@ -230,13 +226,12 @@ def stream_relay_join(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/matches")
 
 
-def batch_observed_counts(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def batch_observed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Input rows of every ingest micro-batch, recorded with the batch's write, next to
     the rows the batch left in the table."""
     run = new_run_folder(spark, "batch_observed_counts")
-    archive = spool(tables.envelopes(spark, root), f"{run}/archive", files)
-    src = read_stream(spark, archive, tables.ENVELOPE_SCHEMA, max_files=1)
-    stream_ingest.observed_batch_counts(src, f"{run}/warehouse", f"{run}/batch_counts", f"{run}/checkpoint")
+    stream_ingest.observed_batch_counts(_envelope_stream(spark, root), f"{run}/warehouse", f"{run}/batch_counts",
+                                        f"{run}/checkpoint")
     written = spark.read.parquet(f"{run}/warehouse").groupBy("batch_id").agg(F.count(F.lit(1)).alias("written_rows"))
     counts = spark.read.parquet(f"{run}/batch_counts").select(F.col("batch").alias("batch_id"), "input_rows")
     return counts.join(written, on="batch_id", how="left").select(
@@ -259,8 +254,6 @@ def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-
-
 # Reference SQL (DuckDB, session time zone UTC): the envelopes the relay stream writes.
 RELAY_TOPIC_TO_SUBSCRIPTION_SQL = """
 SELECT value AS recordData,

@@ -42,6 +42,16 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, st
     return rows
 
 
+def insert_into(df: DataFrame, table: str) -> int:
+    """Append rows to an existing catalog table by column position, whatever its columns are
+    called, and return how many were written."""
+    obs = Observation("insert_into")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    rows = int(obs.get["rows"])
+    log.info("appended %d rows to table %s", rows, table)
+    return rows
+
+
 def append_by_position(df: DataFrame, path: str, columns: list[str] | tuple[str, ...], **kw) -> int:
     return append(by_position(df, columns), path, **kw)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferryline.functions import times
+from ferryline.functions.payloads import relay_match_payload
 from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import profiles as profile_ops
 from ferryline.operators.publish import publish_outbox
@@ -63,8 +64,8 @@ def relay_stream(topic_records: DataFrame, subscription_folder: str, checkpoint:
 
 def event_time_minute_counts(envelopes: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> None:
     """Distinct messages per minute of event time, kept current batch by batch. Nothing
-    is dropped for lateness, so the id state grows with the stream (RocksDB-backed on a
-    cluster)."""
+    is dropped for lateness, so the id state grows with the stream; set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider to keep it on disk."""
     d = ingest_ops.decode_payloads(envelopes)
     d = d.dropDuplicates(["messageId"]).select(ingest_ops.event_time_from_name(F.col("name")).alias("event_time")) \
         .where(F.col("event_time").isNotNull())
@@ -143,16 +144,18 @@ def dedupe_within_watermark(envelopes: DataFrame, path: str, checkpoint: str, tr
 
 def relay_join_stream(topic_records: DataFrame, envelopes: DataFrame, path: str, checkpoint: str,
                       trigger: str | None = None, bound: str = "1 hour", delay: str = "2 hours") -> None:
-    """Match topic records to subscription messages live: a stream-stream join on the
-    payload bytes, with a message accepted from shortly before the record up to
-    ``bound`` after it. Watermarks on both sides keep the join state bounded."""
+    """Match topic records to subscription messages live: a stream-stream join on a digest of
+    the payload, with a message accepted from shortly before the record up to ``bound`` after
+    it. A wrapped message counts by its inner payload. Each side keeps one row per payload until
+    its watermark passes, so retries, redeliveries and payloads that occur over and over don't
+    multiply. The watermarks also bound the join's state."""
     t = (topic_records.where((F.col("topic") == F.lit("quick-messages")) & F.col("value").isNotNull()
                              & (F.octet_length("value") > 0))
-         .select("partition", "offset", F.col("timestamp").alias("record_ts"), F.col("value").alias("t_payload"))
-         .withWatermark("record_ts", delay))
-    e = (envelopes.select("messageId", F.col("recordData").alias("e_payload"),
+         .select("partition", "offset", F.col("timestamp").alias("record_ts"), F.sha2("value", 256).alias("t_payload"))
+         .withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(["t_payload"]))
+    e = (envelopes.select("messageId", F.sha2(relay_match_payload(F.col("recordData")), 256).alias("e_payload"),
                           times.parse_rfc3339(F.col("publishTime")).alias("publish_ts"))
-         .withWatermark("publish_ts", delay))
+         .withWatermark("publish_ts", delay).dropDuplicatesWithinWatermark(["e_payload"]))
     cond = ((F.col("t_payload") == F.col("e_payload"))
             & (F.col("publish_ts") >= F.col("record_ts") - F.expr("INTERVAL 1 MINUTE"))
             & (F.col("publish_ts") <= F.col("record_ts") + F.expr(f"INTERVAL {bound}")))

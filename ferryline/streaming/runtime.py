@@ -12,16 +12,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 log = logging.getLogger("ferryline")
 
 
+#: Input that one micro-batch of a file stream takes at most, unless one file alone is larger.
+BATCH_BYTES = 256 << 30
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """A Parquet folder read as a stream: every new file is new input. ``pattern``
-    picks files by name; ``max_files`` bounds the input of one micro-batch."""
-    r = spark.readStream.schema(schema)
+                batch_bytes: int = BATCH_BYTES, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """A folder read as a stream: every new file is new input. ``pattern`` picks files by
+    name, ``batch_bytes`` bounds the input of one micro-batch, and ``fmt`` with its
+    ``options`` is any of Spark's file formats."""
+    r = spark.readStream.format(fmt).schema(schema).option("maxBytesPerTrigger", str(int(batch_bytes)))
     if pattern:
         r = r.option("pathGlobFilter", pattern)
-    if max_files:
-        r = r.option("maxFilesPerTrigger", str(int(max_files)))
-    return r.parquet(folder)
+    return r.options(**(options or {})).load(folder)
+
+
+def read_source(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """A stream from a source that brings its own columns, such as ``kafka``."""
+    return spark.readStream.format(fmt).options(**options).load()
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
