@@ -91,6 +91,15 @@ def publish_checked_outbox(outbox: DataFrame, sink: str, quarantine: str, *, fmt
     return sinks.write_topic(records, sink, fmt=fmt, options=options), held
 
 
+def republish_missing(outbox: DataFrame, headers: DataFrame, routes: DataFrame, sink: str, *, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> int:
+    """Publish the outbox rows that never reached the topic. Each record carries its outbox_id
+    as a header, so that the next run finds it."""
+    records = publish_ops.publish_outbox(publish_ops.missing_outbox(outbox, headers, routes))
+    header = F.struct(F.lit("outbox_id").alias("key"), F.col("outbox_id").cast("string").cast("binary").alias("value"))
+    return sinks.write_topic(records.withColumn("headers", F.array(header)), sink, fmt=fmt, options=options)
+
+
 def write_review(rows: DataFrame, table: str, failing: F.Column | None = None) -> int:
     """Append the rows that need a person's attention (all rows when ``failing`` is
     None) to a review table."""

@@ -60,3 +60,25 @@ def commit_stalls(commits: DataFrame, threshold_seconds: int = 3 * 3600,
     return stalls.select(*_GROUP, F.col("prev_commit_time").alias("stall_start"),
                          F.col("commit_time").alias("stall_end"),
                          times.floor_div(gap_us, times.MICROS_PER_SECOND).alias("stall_seconds"))
+
+
+def catch_up_eta(commits: DataFrame, log: DataFrame, window_seconds: int = 3 * 3600) -> DataFrame:
+    """When each group will have worked off its lag, at the rate of its recent commits.
+
+    The rate runs from the latest commit that is at least ``window_seconds`` old (or else the
+    earliest one) to the newest commit time of all groups, so silence lowers it. The estimate is
+    null for a group that will not catch up.
+    """
+    now = commits.agg(F.unix_micros(F.max("commit_time"))).first()[0]
+    seconds_ago = (F.lit(now).cast("bigint") - F.unix_micros("commit_time")) / F.lit(1e6)
+    at = F.struct("commit_time", "committed_offset")
+    start = (commits.withColumn("_ago", seconds_ago).groupBy(*_GROUP)
+             .agg(F.max(F.when(F.col("_ago") >= window_seconds, at)).alias("_old"),
+                  F.min(F.struct("commit_time", (-F.col("committed_offset")).alias("o"))).alias("_first"))
+             .select(*_GROUP, F.coalesce("_old.commit_time", "_first.commit_time").alias("commit_time"),
+                     F.coalesce(F.col("_old.committed_offset"), -F.col("_first.o")).alias("_from"))
+             .select(*_GROUP, "_from", seconds_ago.alias("_seconds")))
+    rate = F.when(F.col("_seconds") > 0, (F.col("committed_offset") - F.col("_from")) / F.col("_seconds"))
+    eta = F.when(F.col("lag") <= 0, F.lit(0.0)).when(F.col("commit_rate") > 0, F.col("lag") / F.col("commit_rate"))
+    return (consumer_lag(commits, log).join(start, _GROUP).withColumn("commit_rate", rate)
+            .select(*_GROUP, "lag", "commit_rate", eta.alias("eta_seconds")))

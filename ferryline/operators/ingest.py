@@ -72,6 +72,16 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("messageId", "publishTime", "recordData", "reason")
 
 
+def daily_reasons(bad: DataFrame) -> DataFrame:
+    """Quarantined messages per UTC day of publishing and reason, with the number of the same
+    reason on the day before. A redelivered message counts once."""
+    counts = (bad.groupBy(times.utc_date(times.parse_rfc3339(F.col("publishTime"))).alias("day"), "reason")
+              .agg(F.count_distinct("messageId").alias("messages")))
+    before = counts.select(F.date_add("day", 1).alias("day"), "reason", F.col("messages").alias("previous"))
+    return (counts.join(before, ["day", "reason"], "left")
+            .select("day", "reason", "messages", F.coalesce("previous", F.lit(0)).alias("previous_messages")))
+
+
 def unwrap_payloads(envelopes: DataFrame) -> DataFrame:
     """Decode payloads, reading the inner text of relay-wrapped ones."""
     u = payloads.decode_unwrapping(payloads.payload_text(F.col("recordData")))

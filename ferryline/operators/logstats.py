@@ -151,3 +151,23 @@ def compacted_view(log: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("offset", "value", "timestamp")).alias("_l")))
     return (latest.where(F.col("_l.value").isNotNull())
             .select("topic", "partition", "key", "_l.offset", "_l.value", "_l.timestamp"))
+
+
+def key_partition_placement(log: DataFrame) -> DataFrame:
+    """Records per key and partition, and in how many partitions each key occurs. A key in more
+    than one has lost its order. Null keys have no fixed place and are left out."""
+    placed = (log.where(F.col("key").isNotNull())
+              .groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("records")))
+    return placed.withColumn("key_partitions", F.count(F.lit(1)).over(Window.partitionBy("topic", "key")))
+
+
+def producer_resends_daily(log: DataFrame, headers: DataFrame, topic: str = "quick-messages") -> DataFrame:
+    """Records, repeated attempts and outbox rows per producer and UTC day. Records without
+    headers count under a null producer."""
+    place = ["topic", "partition", "offset"]
+    known = (headers.dropDuplicates(place)
+             .select("topic", F.col("partition").cast("int").alias("partition"), "offset", "producer", "attempt", "outbox_id"))
+    rows = log.where(F.col("topic") == F.lit(topic)).select(*place, times.utc_date(F.col("timestamp")).alias("day"))
+    return (rows.join(known, place, "left").groupBy("producer", "day")
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("attempt") > 1, 1)).alias("resent"),
+                 F.count_distinct("outbox_id").alias("outbox_rows")))

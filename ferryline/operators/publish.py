@@ -92,6 +92,15 @@ def unrouted_outbox(outbox: DataFrame, routes: DataFrame) -> DataFrame:
             .select("outbox_id", "route_topic", F.col("_any_active").isNotNull().alias("known")))
 
 
+def missing_outbox(outbox: DataFrame, headers: DataFrame, routes: DataFrame) -> DataFrame:
+    """Outbox rows that no record of the topic names in its headers, without those held back for
+    an impossible time or a topic without an active route."""
+    active = routes.where("active").select(F.col("topic").alias("_active")).distinct()
+    return (check_outbox_times(outbox).where(F.col("reason").isNull()).select(*outbox.columns)
+            .join(active, route_topic(F.col("topic")) == F.col("_active"), "left_semi")
+            .join(headers.select("outbox_id"), "outbox_id", "left_anti"))
+
+
 def stamp_by_route_pattern(outbox: DataFrame, routes: list[Route]) -> DataFrame:
     """``ingestionTs`` of each outbox row formatted by its topic's route pattern."""
     topic = route_topic(F.col("topic"))

@@ -88,6 +88,21 @@ def commit_stalls(spark: SparkSession, root: str, threshold_hours: int = 3) -> D
     return consumers.commit_stalls(tables.committed_offsets(spark, root), threshold_hours * 3600)
 
 
+def key_partition_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Records per key and partition, to find keys that lost their order."""
+    return logstats.key_partition_placement(tables.topic_log(spark, root))
+
+
+def producer_resends_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Records that each producer sent again per day, to find unstable connections."""
+    return logstats.producer_resends_daily(tables.topic_log(spark, root), tables.read_table(spark, root, "record_headers"))
+
+
+def consumer_catch_up_eta(spark: SparkSession, root: str) -> DataFrame:
+    """When each consumer group will have worked off its lag, and which ones will not."""
+    return consumers.catch_up_eta(tables.committed_offsets(spark, root), tables.topic_log(spark, root))
+
+
 # Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
 
 PARTITION_STATS_SQL = """
@@ -201,3 +216,34 @@ SELECT group_id, topic, "partition", p AS stall_start, commit_time AS stall_end,
        (epoch_us(commit_time) - epoch_us(p)) // 1000000 AS stall_seconds
 FROM l WHERE epoch_us(commit_time) - epoch_us(p) > 10800000000
 """
+
+KEY_PARTITION_PLACEMENT_SQL = """
+SELECT topic, key, "partition", count(*) AS records, count(*) OVER (PARTITION BY topic, key) AS key_partitions
+FROM topic_log WHERE key IS NOT NULL GROUP BY topic, key, "partition"
+"""
+
+PRODUCER_RESENDS_DAILY_SQL = """
+WITH h AS (SELECT topic, "partition", "offset", any_value(producer) AS producer, any_value(attempt) AS attempt,
+                  any_value(outbox_id) AS outbox_id
+           FROM record_headers GROUP BY ALL)
+SELECT producer, CAST("timestamp" AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (attempt > 1) AS resent, count(DISTINCT outbox_id) AS outbox_rows
+FROM topic_log LEFT JOIN h USING (topic, "partition", "offset")
+WHERE topic = 'quick-messages' GROUP BY 1, 2
+"""
+
+CONSUMER_CATCH_UP_ETA_SQL = """
+WITH c AS (SELECT *, epoch_us((SELECT max(commit_time) FROM committed_offsets)) - epoch_us(commit_time) AS ago
+           FROM committed_offsets),
+     latest AS (SELECT * FROM c QUALIFY row_number() OVER
+                  (PARTITION BY group_id, topic, "partition" ORDER BY ago, committed_offset DESC) = 1),
+     start AS (SELECT * FROM c QUALIFY row_number() OVER
+                 (PARTITION BY group_id, topic, "partition"
+                  ORDER BY ago < 10800000000, CASE WHEN ago < 10800000000 THEN -ago ELSE ago END,
+                           committed_offset DESC) = 1),
+     ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM topic_log GROUP BY ALL),
+     r AS (SELECT l.group_id, l.topic, l."partition", log_end - l.committed_offset AS lag,
+                  CASE WHEN s.ago > 0 THEN (l.committed_offset - s.committed_offset) / (s.ago / 1e6) END AS commit_rate
+           FROM latest l JOIN start s USING (group_id, topic, "partition") LEFT JOIN ends USING (topic, "partition"))
+SELECT *, CASE WHEN lag <= 0 THEN 0.0 WHEN commit_rate > 0 THEN lag / commit_rate END AS eta_seconds FROM r
+"""

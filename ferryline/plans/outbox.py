@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline import jobs
 from ferryline.operators import publish
 from ferryline.sources import tables
 from ferryline.sources.routes import load_routes
+from ferryline.sources.workspace import new_run_folder
 
 
 def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +48,16 @@ def producer_sessions(spark: SparkSession, root: str) -> DataFrame:
     return publish.producer_sessions(tables.outbox(spark, root))
 
 
+def outbox_republish_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the outbox rows that never reached the topic; returns the new records."""
+    topic = new_run_folder(spark, "outbox_republish_missing") + "/topic"
+    jobs.republish_missing(tables.outbox(spark, root), tables.read_table(spark, root, "record_headers"),
+                           tables.topic_routes(spark, root), topic)
+    return spark.read.parquet(topic).select(
+        F.col("headers")[0]["value"].cast("string").cast("bigint").alias("outbox_id"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
+
+
 # Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
 
 _STAMPED_OUTBOX = """
@@ -110,3 +122,10 @@ WITH o AS (SELECT producer, created_at, outbox_id FROM outbox WHERE created_at I
 SELECT producer, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS rows
 FROM s GROUP BY producer, sid
 """
+
+OUTBOX_REPUBLISH_MISSING_SQL = f"""
+SELECT * FROM ({PUBLISH_OUTBOX_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM record_headers h WHERE h.outbox_id = p.outbox_id)
+  AND outbox_id NOT IN (SELECT outbox_id FROM ({OUTBOX_TIME_CHECK_SQL}))
+  AND outbox_id NOT IN (SELECT outbox_id FROM ({OUTBOX_UNROUTED_SQL}))
+"""

@@ -62,6 +62,11 @@ def approx_distinct_events_daily(spark: SparkSession, root: str, rsd: float = 0.
             .agg(F.approx_count_distinct("eventId", rsd).alias("approx_events")))
 
 
+def quarantine_daily_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages per day and reason beside the day before."""
+    return ingest.daily_reasons(ingest.quarantined(ingest.classify_payloads(tables.envelopes(spark, root))))
+
+
 # Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
 # Publish times are cut to microseconds before they are read.
 _PUBLISH_INSTANT = r"CAST(regexp_replace(publishTime, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)"

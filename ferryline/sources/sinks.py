@@ -66,10 +66,12 @@ def kafka_options(bootstrap_servers: str, topic: str | None = None, max_block_ms
 
 def topic_record_frame(records: DataFrame) -> DataFrame:
     """Topic records in the shape Spark's Kafka sink takes: key and value as bytes plus
-    the target topic."""
+    the target topic and the record headers, where there are any."""
     cols = [F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")]
     if "topic" in records.columns:
         cols.append(F.col("topic"))
+    if "headers" in records.columns:
+        cols.append(F.col("headers"))
     return records.select(*cols)
 
 

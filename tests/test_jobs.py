@@ -1,9 +1,13 @@
 """Table-writing steps: quarantine before publish, atomic replacement, backfill."""
 
+from collections import Counter
+from datetime import date, timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from ferryline import jobs
-from ferryline.plans import outbox, warehouse
+from ferryline.plans import outbox, subscription, warehouse
 from ferryline.sources import tables
 
 
@@ -36,3 +40,22 @@ def test_backfill_appends_the_unloaded_messages(spark, sf001, tmp_path):
     assert n == unloaded.count()
     assert spark.read.parquet(table).columns == ["recordName", "recordEvent", "recordTs", "loadTs"]
     assert spark.read.parquet(table).where(F.col("loadTs") != "2026-03-16 00:07:09.79").count() == 0
+
+
+def test_republished_rows_are_found_by_their_header(spark, sf001, tmp_path):
+    rows, routes = tables.outbox(spark, sf001), tables.topic_routes(spark, sf001)
+    headers = tables.read_table(spark, sf001, "record_headers")
+    assert jobs.republish_missing(rows, headers, routes, str(tmp_path / "first")) > 0
+    sent = spark.read.parquet(str(tmp_path / "first")).select(
+        F.col("headers")[0]["value"].cast("string").cast("bigint").alias("outbox_id"))
+    known = headers.select("outbox_id").unionByName(sent)
+    assert jobs.republish_missing(rows, known, routes, str(tmp_path / "second")) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_reasons_against_plain_counting(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    seen = {(r.publishTime[:10], r.reason, r.messageId) for r in subscription.quarantine_undecodable(spark, root).collect()}
+    counts = Counter((date.fromisoformat(day), reason) for day, reason, _ in seen)
+    want = {(day, reason, n, counts[day - timedelta(days=1), reason]) for (day, reason), n in list(counts.items())}
+    assert {tuple(r) for r in subscription.quarantine_daily_reasons(spark, root).collect()} == want
