@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import publish as publish_ops
 from ferryline.sources import sinks, tables
-from ferryline.sources.workspace import path_exists
+from ferryline.sources.workspace import folder_bytes, path_exists
 
 log = logging.getLogger("ferryline")
 
@@ -131,6 +131,19 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, location: str
     return target
 
 
+def compact(spark: SparkSession, table: str, target: str, file_bytes: int = 512 << 20) -> DataFrame:
+    """Rewrite a table folder of many small files as a new folder with files of about
+    ``file_bytes``, without a shuffle; partition folders become plain columns.
+
+    The old folder stays as it is, so a failure midway loses and doubles nothing. Readers
+    move to the new one when this returns.
+    """
+    files = max(1, -(-folder_bytes(spark, table) // file_bytes))
+    rows = spark.read.parquet(table)
+    rows.coalesce(files).write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("ferryline").getOrCreate()
 

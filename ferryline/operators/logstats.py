@@ -114,10 +114,13 @@ def late_records(log: DataFrame, topic: str = "quick-messages", max_lag_seconds:
 def producer_retry_duplicates(log: DataFrame) -> DataFrame:
     """Records that repeat an earlier record of the same partition with equal key, value
     and timestamp (nulls equal). Partitioning by the whole record keeps each group to
-    its few retry copies, so a hot key is spread over all its distinct values."""
-    w = Window.partitionBy("topic", "partition", "timestamp", "key", "value")
-    d = log.select("topic", "partition", "offset", F.min("offset").over(w).alias("first_offset"))
-    return d.where(F.col("offset") > F.col("first_offset"))
+    its few retry copies, so a hot key is spread over all its distinct values; digests stand
+    for keys and values, so that long payloads aren't shuffled."""
+    w = Window.partitionBy("topic", "partition", "timestamp", "_key", "_value")
+    d = log.select("topic", "partition", "offset", "timestamp", F.unhex(F.sha2("key", 256)).alias("_key"),
+                   F.unhex(F.sha2("value", 256)).alias("_value"))
+    return (d.withColumn("first_offset", F.min("offset").over(w)).where(F.col("offset") > F.col("first_offset"))
+            .select("topic", "partition", "offset", "first_offset"))
 
 
 def tombstone_keys(log: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ holding most of the data still moves only k rows per input partition.
 
 ``nearest_rank`` finds exact nearest-rank percentiles without sorting a whole group
 in one task: values are counted per coarse bucket, prefix sums over the small bucket
-table locate the bucket holding each wanted rank, and only the rows of those buckets
-are ranked.
+table locate the bucket holding each wanted rank, and only the distinct values of those
+buckets are ranked, by their counts.
 """
 
 from __future__ import annotations
@@ -53,8 +53,9 @@ def nearest_rank(df: DataFrame, group: Sequence[str], value: str,
                .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
                .select(*group, "_b", "n", "max", F.col("_t.name").alias("_name"),
                        (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_pos")))
-    picked = d.join(targets, on=group + ["_b"], how="inner")
-    w = Window.partitionBy(*group, "_name").orderBy("_v")
-    picked = picked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.col("_pos"))
+    values = d.groupBy(*group, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group, "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (values.join(targets, on=group + ["_b"], how="inner").withColumn("_upto", F.sum("_c").over(w))
+              .where((F.col("_upto") - F.col("_c") < F.col("_pos")) & (F.col("_pos") <= F.col("_upto"))))
     aggs = [F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in percents]
     return picked.groupBy(*group).agg(F.max("n").alias("n"), F.max("max").alias("max"), *aggs)

@@ -242,16 +242,15 @@ def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Stream every topic with an active route into the route's target table, one
     checkpointed stream per route; returns the rows appended per table."""
     run = new_run_folder(spark, "route_by_topic")
-    parts = []
-    for r in active_routes(tables.topic_routes(spark, root)):
-        schema = declared_schema(r.message_schema)
-        name = r.target_table.replace("/", "_")
-        table, cp = f"{run}/tables/{name}", f"{run}/checkpoints/{name}"
-        stream_jobs.route_stream(_topic_stream(spark, root), r.topic, schema, table, cp)
-        written = spark.read.parquet(table).agg(F.count(F.lit(1)).alias("appended"))
-        parts.append(written.select(F.lit(r.target_table).alias("target_table"), F.lit(r.topic).alias("topic"),
-                                    F.col("appended").cast("bigint").alias("appended")))
-    return reduce(DataFrame.unionByName, parts)
+    routes = {f"{run}/tables/{r.target_table.replace('/', '_')}": r for r in active_routes(tables.topic_routes(spark, root))}
+    streams = [stream_jobs.start_route(_topic_stream(spark, root), r.topic, declared_schema(r.message_schema), table,
+                                       table.replace("/tables/", "/checkpoints/")) for table, r in routes.items()]
+    for stream in streams:
+        await_done(stream)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(table).agg(F.count(F.lit(1)).alias("appended"))
+        .select(F.lit(r.target_table).alias("target_table"), F.lit(r.topic).alias("topic"), "appended")
+        for table, r in routes.items()])
 
 
 # Reference SQL (DuckDB, session time zone UTC): the envelopes the relay stream writes.

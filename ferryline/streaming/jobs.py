@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ferryline.functions import times
 from ferryline.functions.payloads import relay_match_payload
@@ -22,10 +23,14 @@ from ferryline.sources.sinks import topic_record_frame, write_batch
 from ferryline.streaming.runtime import await_done, with_trigger
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None, mode: str = "append"):
-    w = (df.writeStream.format("parquet").outputMode(mode)
+def _start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    w = (df.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", path))
-    return await_done(with_trigger(w, trigger).start())
+    return with_trigger(w, trigger).start()
+
+
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    return await_done(_start_file_sink(df, path, checkpoint, trigger))
 
 
 def _update_log(df: DataFrame, table: str, checkpoint: str, trigger: str | None):
@@ -120,16 +125,16 @@ def profiles_table(merge_log: DataFrame, schema: T.StructType) -> DataFrame:
     return profile_ops.profiles_from_latest(profile_ops.latest_per_key(merge_log.drop("batch_id")), schema)
 
 
-def route_stream(topic_records: DataFrame, topic: str, schema: T.StructType, table: str, checkpoint: str,
-                 trigger: str | None = None) -> None:
+def start_route(topic_records: DataFrame, topic: str, schema: T.StructType, table: str, checkpoint: str,
+                trigger: str | None = None) -> StreamingQuery:
     """One route: records of its topic with a value, decoded by its declared schema and
-    appended to its target table."""
+    appended to its target table. Returns the running stream, so that routes run side by side."""
     from ferryline.operators.profiles import decode_value
 
     d = topic_records.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
     msg = decode_value(F.col("value"), schema)
     rows = d.select("partition", "offset", *[msg[f.name].alias(f.name) for f in schema.fields])
-    _file_sink(rows, table, checkpoint, trigger)
+    return _start_file_sink(rows, table, checkpoint, trigger)
 
 
 def dedupe_within_watermark(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None,

@@ -57,11 +57,12 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
 
 
 class BatchCountLogger(StreamingQueryListener):
-    """Logs the row count each micro-batch observed (``DataFrame.observe`` metrics)."""
+    """Logs the row count each micro-batch observed (``DataFrame.observe`` metrics) and keeps
+    the latest batch and its count per query."""
 
     def __init__(self, metric: str = "ingest_batch") -> None:
         self.metric = metric
-        self.counts: dict[tuple[str, int], int] = {}
+        self.latest: dict[str, tuple[int, int]] = {}
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -70,7 +71,7 @@ class BatchCountLogger(StreamingQueryListener):
         p = event.progress
         m = p.observedMetrics.get(self.metric)
         if m is not None:
-            self.counts[(str(p.id), p.batchId)] = int(m["rows"])
+            self.latest[str(p.id)] = (p.batchId, int(m["rows"]))
             log.info("query %s batch %d: %d rows", p.name or p.id, p.batchId, int(m["rows"]))
 
     def onQueryIdle(self, event) -> None:

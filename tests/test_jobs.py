@@ -59,3 +59,11 @@ def test_daily_reasons_against_plain_counting(spark, data_root, folder):
     counts = Counter((date.fromisoformat(day), reason) for day, reason, _ in seen)
     want = {(day, reason, n, counts[day - timedelta(days=1), reason]) for (day, reason), n in list(counts.items())}
     assert {tuple(r) for r in subscription.quarantine_daily_reasons(spark, root).collect()} == want
+
+
+def test_compaction_keeps_rows_in_fewer_files(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id % 7 AS a", "IF(id % 5 = 0, NULL, 'x') AS b", "id % 10 AS batch_id")
+    rows.write.partitionBy("batch_id").parquet(str(tmp_path / "small"))
+    got = jobs.compact(spark, str(tmp_path / "small"), str(tmp_path / "large"))
+    assert len(got.inputFiles()) == 1 < len(spark.read.parquet(str(tmp_path / "small")).inputFiles())
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, rows.collect()))
