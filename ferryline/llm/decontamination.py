@@ -73,19 +73,19 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def _aligner(items: dict[int, np.ndarray], seeds: dict[int, list[tuple[int, int]]], threshold: float):
+def _aligner(items: list[tuple[int, np.ndarray]], seeds: dict[int, list[tuple[int, int]]], threshold: float):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _finder(np.array(list(seeds), dtype=np.uint64))
         for batch in batches:
-            out = []
+            out = {}
             for words in words_of(batch.column(1), lower=True, word_bytes=LETTERS_AND_DIGITS):
                 at, row, runs = _runs(words)
                 starts = defaultdict(list)
                 for k in found(runs):
                     for item, place in seeds[int(runs[k])]:
                         starts[int(row[k]), item].append(int(at[k]) - place)
-                for (r, item), begins in starts.items():
-                    own, low, high = items[item], words.bounds[r], words.bounds[r + 1]
+                for (r, k), begins in starts.items():
+                    (item, own), low, high = items[k], words.bounds[r], words.bounds[r + 1]
                     best, reach = (0, 0), -1
                     for begin in sorted(begins):
                         if begin > reach:
@@ -94,8 +94,9 @@ def _aligner(items: dict[int, np.ndarray], seeds: dict[int, list[tuple[int, int]
                             best = max(best, (alignment(own, words.hashes[a:b]), int(low - begin)))
                     score = best[0] / (MATCH * len(own))
                     if score >= threshold:
-                        out.append((batch.column(0)[words.first + r].as_py(), item, score, max(0, -best[1])))
-            columns = list(zip(*out)) or [[]] * 4
+                        found_at = int(words.first + r), item
+                        out[found_at] = max(out.get(found_at, (0, 0)), (score, max(0, -best[1])))
+            columns = list(zip(*((batch.column(0)[r].as_py(), item, *at) for (r, item), at in out.items()))) or [[]] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                                   names=["doc_id", "item_id", "score", "first_word"])
 
@@ -108,7 +109,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
 
     score is the alignment's share of a perfect one; rows reach `threshold`. first_word is about
     where the passage starts, in words of letters and digits, whose case doesn't count. A null
-    or empty document or item matches nothing; an item shorter than a seed isn't searched.
+    or empty document or item matches nothing; an item shorter than a seed isn't searched. Of
+    several texts with one item_id, the best match counts.
     Repeated documents return as often as they came. Other columns are ignored.
 
     The benchmark is taken in blocks of about `block_bytes`, each of which every task holds, so
@@ -119,14 +121,14 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
     blocks = max(1, -(-(tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
     found = []
     for k in range(blocks):
-        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        items, runs = {}, []
+        rows = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow()
+        items, runs = [], []
         for words in words_of(rows["text"].combine_chunks(), lower=True, word_bytes=LETTERS_AND_DIGITS):
             at, row, hashes = _runs(words)
             for r in np.unique(row):
-                item = rows["item_id"][int(words.first + r)].as_py()
-                items[item] = words.hashes[words.bounds[r]:words.bounds[r + 1]]
-                runs.append((item, at[row == r] - words.bounds[r], hashes[row == r]))
+                runs.append((len(items), at[row == r] - words.bounds[r], hashes[row == r]))
+                items.append((rows["item_id"][int(words.first + r)].as_py(),
+                              words.hashes[words.bounds[r]:words.bounds[r + 1]]))
         wanted = np.concatenate([h for _, _, h in runs] or [np.zeros(1, dtype=np.uint64)])
         counts = {r.run % 2**64: r.docs for r in docs.mapInArrow(_counter(wanted), "run long, docs long")
                   .groupBy("run").agg(F.sum("docs").alias("docs")).collect()}

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 GROUP_PAGES = 400
 #: A text is template if this share of a group's pages, and at least so many, have it in one place.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 5
+#: Elements inside one another up to which a page's tree is kept; the text of deeper ones hangs there.
+DEPTH = 200
 #: Up to so many hosts with several groups are sent to all tasks; more are joined by a shuffle.
 SENT_HOSTS = 100_000
 
@@ -40,32 +42,44 @@ _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 
 
 class Node:
-    """An element with its children, or a block of text (tag '#text')."""
+    """An element with its children, or a block of text (tag '#text'). `fixed` are the children that
+    hold a text which the pages have in common; only these are aligned."""
 
-    __slots__ = ("tag", "aside", "children", "text", "form")
+    __slots__ = ("tag", "aside", "children", "text", "form", "fixed")
 
     def __init__(self, tag: str, aside: bool = False, text: str = ""):
-        self.tag, self.aside, self.text, self.children, self.form = tag, aside, text, [], ""
+        self.tag, self.aside, self.text, self.children, self.form, self.fixed = tag, aside, text, [], "", []
 
     def blocks(self, asides: bool = False):
         """Text blocks in page order."""
+        if self.aside and not asides:
+            return
         if self.tag == "#text":
             yield self
-        elif asides or not self.aside:
-            for child in self.children:
-                yield from child.blocks(asides)
+        for child in self.children:
+            yield from child.blocks(asides)
 
 
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.line = [Node("#page")], []
+        self.counts = Counter()
+
+    def add(self, node: Node):
+        if len(self.open) > DEPTH:
+            node.aside |= self.open[-1].aside
+        if len(self.open) <= DEPTH or node.tag == "#text":
+            self.open[min(len(self.open), DEPTH) - 1].children.append(node)
+
+    def close_last(self):
+        self.counts[self.open.pop().tag] -= 1
 
     def end_line(self):
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            self.open[-1].children.append(Node("#text", text=text))
+            self.add(Node("#text", text=text))
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID_TAGS:
@@ -78,20 +92,21 @@ class _Builder(HTMLParser):
         if tag in _INLINE_TAGS and not aside:
             return
         self.end_line()
-        if "article" not in (n.tag for n in self.open):
+        if not self.counts["article"]:
             aside |= tag == "header" or "header" in words
         while self.open[-1].tag in _ENDS.get(tag, {"p"} if tag not in _INLINE_TAGS else ()):
-            self.open.pop()
+            self.close_last()
         node = Node(tag, aside)
-        self.open[-1].children.append(node)
+        self.add(node)
         self.open.append(node)
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                self.end_line()
-                del self.open[k:]
-                return
+        if self.counts[tag]:
+            self.end_line()
+            while self.open[-1].tag != tag:
+                self.close_last()
+            self.close_last()
 
     def handle_data(self, data):
         self.line.append(data)
@@ -119,28 +134,37 @@ class Wrapper:
             for page in different.values():
                 self.set_forms(page)
             self.model = max(different.values(), key=lambda p: sum(b.text in self.common for b in p.blocks(True)))
-            places = Counter(id(own) for p in different.values() for own, _ in self.aligned(self.model, p)
-                             if own.text in self.common)
+            places = Counter(id(own) for p in different.values() for own, _ in self.aligned(self.model, p))
             self.template = {place for place, n in places.items() if n >= least}
 
     def set_forms(self, node: Node) -> str:
-        """A node's form: its elements, and of its texts the common ones."""
-        inner = [self.set_forms(c) for c in node.children]
-        node.form = f"{node.tag}={node.text}" if node.text in self.common else f"<{node.tag}{''.join(inner)}>"
+        """A node's form: its common texts and the elements around them; empty without such texts."""
+        if node.tag == "#text":
+            node.form = f"={node.text}" if node.text in self.common else ""
+        else:
+            node.fixed = [c for c in node.children if self.set_forms(c)]
+            node.form = f"<{node.tag}{''.join(c.form for c in node.fixed)}>" if node.fixed else ""
         return node.form
 
     def match(self, a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
-        """Simple tree matching: the most pairs of equal nodes in equal order, and which children pair."""
+        """Simple tree matching: the most pairs of equal nodes in equal order, and which children pair.
+        Children that are alike at both ends pair at once, so long lists of one text cost little."""
         if a.tag != b.tag or (a.tag == "#text" and a.form != b.form):
             return 0, []
         if (a.form, b.form) not in self.matches:
-            rows = [[0] * (len(b.children) + 1)]
-            for x in a.children:
+            shorter = min(len(a.fixed), len(b.fixed))
+            head = next((k for k in range(shorter) if a.fixed[k].form != b.fixed[k].form), shorter)
+            tail = next((k for k in range(shorter - head) if a.fixed[-1 - k].form != b.fixed[-1 - k].form), shorter - head)
+            pairs = [(k, k) for k in range(head)] + [(len(a.fixed) - k, len(b.fixed) - k) for k in range(1, tail + 1)]
+            size = 1 + sum(self.match(a.fixed[i], b.fixed[j])[0] for i, j in pairs)
+            own, other = a.fixed[head:len(a.fixed) - tail], b.fixed[head:len(b.fixed) - tail]
+            rows = [[0] * (len(other) + 1)]
+            for x in own:
                 row = [0]
-                for j, y in enumerate(b.children):
+                for j, y in enumerate(other):
                     row.append(max(row[j], rows[-1][j + 1], rows[-1][j] + self.match(x, y)[0]))
                 rows.append(row)
-            pairs, i, j = [], len(a.children), len(b.children)
+            i, j = len(own), len(other)
             while i and j:
                 if rows[i][j] == rows[i - 1][j]:
                     i -= 1
@@ -148,8 +172,8 @@ class Wrapper:
                     j -= 1
                 else:
                     i, j = i - 1, j - 1
-                    pairs.append((i, j))
-            self.matches[a.form, b.form] = rows[-1][-1] + 1, pairs
+                    pairs.append((head + i, head + j))
+            self.matches[a.form, b.form] = size + rows[-1][-1], pairs
         return self.matches[a.form, b.form]
 
     def aligned(self, a: Node, b: Node):
@@ -157,7 +181,7 @@ class Wrapper:
         if a.tag == "#text":
             yield a, b
         for i, j in self.match(a, b)[1]:
-            yield from self.aligned(a.children[i], b.children[j])
+            yield from self.aligned(a.fixed[i], b.fixed[j])
 
     def constant(self, page: Node) -> set[int]:
         """The blocks of a page that are template."""

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,9 +49,10 @@ def secret_spans(text: str, encoding, efficiency: float) -> list[tuple[int, int,
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= _ASSIGN_CHARS]
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    known = list(spans)
+    spans.sort()
+    starts, reached = [a for a, _, _ in spans], [0, *accumulate((b for _, b, _ in spans), max)]
     for m in _CANDIDATE.finditer(text):
-        if (not _KNOWN.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known)
+        if (not _KNOWN.fullmatch(m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
                 and len(m[0]) < efficiency * len(encoding.encode_ordinary(m[0]))):
             spans.append((m.start(), m.end(), "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
