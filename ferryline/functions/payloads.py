@@ -65,13 +65,19 @@ _WRAPPER_SCHEMA = T.StructType(
 )
 
 
+def without_mark(text: Column) -> Column:
+    """Text without the byte-order mark it may begin with."""
+    return F.regexp_replace(text, "^\\uFEFF", "")
+
+
 def decode_unwrapping(text: Column) -> Column:
     """Decode a payload that may be wrapped by the relay.
 
     Returns a struct of ``wrapped`` (the text is an object with keys ``schema`` and
     ``payload`` whose payload is a JSON string), ``inner`` (that string) and the three
     message fields, taken from the inner text when wrapped and from the payload itself
-    otherwise. One JSON parse per row, a second only for wrapped rows.
+    otherwise. One JSON parse per row, a second only for wrapped rows. A byte-order mark
+    before the inner text is ignored.
     """
     outer = F.from_json(text, _WRAPPER_SCHEMA)
     payload = outer["payload"]
@@ -79,7 +85,7 @@ def decode_unwrapping(text: Column) -> Column:
                & (F.schema_of_variant(payload) == F.lit("STRING")))
     wrapped = F.coalesce(wrapped, F.lit(False))
     inner = F.when(wrapped, F.variant_get(payload, "$", "string"))
-    inner_msg = F.from_json(inner, MESSAGE_SCHEMA)
+    inner_msg = F.from_json(without_mark(inner), MESSAGE_SCHEMA)
     fields = {f: F.when(wrapped, inner_msg[f]).otherwise(outer[f]) for f in MESSAGE_FIELDS}
     return F.struct(wrapped.alias("wrapped"), inner.alias("inner"),
                     *[c.alias(f) for f, c in fields.items()])

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import argparse
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.operators import consumers
 from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import publish as publish_ops
 from ferryline.sources import sinks, tables
@@ -79,6 +81,33 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str) -
     return sinks.append(new, table)
 
 
+def curate(spark: SparkSession, envelopes: DataFrame, messages: str, quarantine: str) -> tuple[int, int]:
+    """Merge envelopes into a table of event messages, one row per message id, and set those
+    without a valid event id aside; returns the rows added to each. A rerun adds none.
+    ``curated_events`` of the messages is the table for analysts."""
+    found = ingest_ops.event_messages(envelopes)
+    good = found.where("valid").select("messageId", "publishTime", "eventId", "name")
+    bad = found.where("NOT valid").select("messageId", "publishTime", "recordData")
+    return merge_new_keys(spark, good, messages, "messageId"), merge_new_keys(spark, bad, quarantine, "messageId")
+
+
+def consume(log_records: DataFrame, commits: str, group_id: str, table: str) -> int:
+    """Append what a consumer group has not read yet to a table, then commit its new positions.
+
+    ``commits`` is the folder of the group's commits. They are added only after the records are
+    written, so a failure in between makes the next run read these records again (at least once).
+    """
+    spark = log_records.sparkSession
+    committed = spark.read.schema(tables.COMMIT_SCHEMA).parquet(commits)
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    batch = f"{table.rstrip('/')}/batch={uuid.uuid4().hex[:12]}"
+    rows = sinks.append(consumers.resume_positions(committed, log_records, group_id, columns), batch)
+    if rows:
+        done = spark.read.parquet(batch)
+        sinks.append(consumers.next_commits(done, group_id), commits)
+    return rows
+
+
 def publish_checked_outbox(outbox: DataFrame, sink: str, quarantine: str, *, fmt: str = "parquet",
                            options: dict[str, str] | None = None) -> tuple[int, int]:
     """Hold back outbox rows with impossible times in a quarantine table, with the
@@ -119,8 +148,6 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, location: str
     table pointed at it, so readers see either the old table or the new one, and the
     rewrite can read the table it replaces. The old folder is left as it was.
     """
-    import uuid
-
     target = f"{location.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(target)
     if spark.catalog.tableExists(name):

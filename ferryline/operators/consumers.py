@@ -27,15 +27,23 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
                     (F.col("log_end_offset") - F.col("committed_offset")).alias("lag"))
 
 
-def resume_positions(commits: DataFrame, log: DataFrame, group_id: str) -> DataFrame:
+def next_commits(records: DataFrame, group_id: str) -> DataFrame:
+    """The commits that follow from having read some records: per partition, the offset after them."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"))
+
+
+def resume_positions(commits: DataFrame, log: DataFrame, group_id: str,
+                     columns: tuple[str, ...] | list[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Log records a consumer group still has to read: at or after its latest committed
     offset per partition, and every record of its topics' partitions it never committed."""
     latest = latest_commits(commits.where(F.col("group_id") == F.lit(group_id)))
     topics = latest.select("topic").distinct()
-    rows = log.select("topic", "partition", "offset").join(topics, on="topic", how="left_semi")
+    rows = log.select(*columns).join(topics, on="topic", how="left_semi")
     j = rows.join(latest.select("topic", "partition", "committed_offset"), on=["topic", "partition"], how="left")
     return (j.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-            .select("topic", "partition", "offset"))
+            .select(*columns))
 
 
 def offset_resets(commits: DataFrame, bucket_micros: int = times.MICROS_PER_DAY) -> DataFrame:

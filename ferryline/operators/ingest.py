@@ -156,6 +156,29 @@ def first_per_event(decoded: DataFrame) -> DataFrame:
             .select("eventId", "_b.messageId", "_b.publishTime", "_b.name", "_b.ingestionTs"))
 
 
+def event_messages(envelopes: DataFrame) -> DataFrame:
+    """Each envelope's message, unwrapped where the relay wrapped it, with ``valid``: whether its
+    event id has the published format."""
+    u = payloads.decode_unwrapping(payloads.without_mark(payloads.payload_text(F.col("recordData"))))
+    return (envelopes.select("messageId", "publishTime", "recordData", u["eventId"].alias("eventId"), u["name"].alias("name"))
+            .withColumn("valid", F.coalesce(F.col("eventId").rlike(_EVENT_FORMAT), F.lit(False))))
+
+
+def curated_events(messages: DataFrame) -> DataFrame:
+    """One typed row per event from its first message, with the number of its messages.
+
+    Messages are counted once however often they were delivered. They are grouped by event and
+    message first, so an event with very many deliveries never fills one task.
+    """
+    published = times.parse_rfc3339(F.col("publishTime"))
+    first = F.struct(published.isNull().alias("unknown"), published.alias("publish_time"),
+                     F.col("messageId").try_cast("decimal(38,0)").alias("n"), "messageId", "name")
+    return (messages.groupBy("eventId", "messageId").agg(F.min(first).alias("_m"))
+            .groupBy("eventId").agg(F.min("_m").alias("_m"), F.count("*").alias("messages"))
+            .select("eventId", "_m.messageId", "_m.name", event_time_from_name(F.col("_m.name")).alias("event_time"),
+                    "_m.publish_time", "messages"))
+
+
 def event_date(name: Column) -> Column:
     """UTC date of a message's event time, from its name."""
     return times.utc_date(event_time_from_name(name))

@@ -1,7 +1,7 @@
 """Profile updates: a topic carrying full images of customer profiles keyed by id.
 
-A null value is a delete. Merging keeps, per key, the record that is latest by
-(timestamp, offset); a later record may bring a deleted profile back. Merges are
+A null value is a delete. Merging keeps, per profile, the record that is latest by
+(timestamp, offset, partition); a later record may bring a deleted profile back. Merges are
 aggregations with map-side combine, so a profile with very many updates is reduced in
 every task before the shuffle.
 """
@@ -41,42 +41,65 @@ def decode_profiles(records: DataFrame, schema: T.StructType) -> DataFrame:
                           *[msg[f.name].alias(f.name) for f in schema.fields])
 
 
-def latest_per_key(records: DataFrame) -> DataFrame:
-    """The latest record per non-null key by (timestamp, offset), tombstones included.
+def with_profile_id(records: DataFrame) -> DataFrame:
+    """Records whose key is a profile id, with that ``id``; '0123' and '123' are one profile."""
+    return records.withColumn("id", key_id(F.col("key"))).where(F.col("id").isNotNull())
+
+
+def latest_per_profile(records: DataFrame) -> DataFrame:
+    """The latest record per ``id``, tombstones included.
 
     The input may be a whole log, one micro-batch, or earlier merge state unioned with
     new records: the result only depends on the set of records, which makes merges
     repeatable and order-free.
     """
-    return (records.where(F.col("key").isNotNull())
-            .groupBy("key").agg(F.max(F.struct("timestamp", "offset", "value")).alias("_l"))
-            .select("key", "_l.timestamp", "_l.offset", "_l.value"))
+    return (records.groupBy("id").agg(F.max(F.struct("timestamp", "offset", "partition", "value")).alias("_l"))
+            .select("id", "_l.timestamp", "_l.offset", "_l.partition", "_l.value"))
 
 
 def profiles_from_latest(latest: DataFrame, schema: T.StructType) -> DataFrame:
-    """Current profiles from the latest record per key: deletes dropped, values decoded."""
-    live = latest.where(F.col("value").isNotNull()).withColumn("id", key_id(F.col("key"))).where(F.col("id").isNotNull())
+    """Current profiles from the latest record of each: deletes dropped, values decoded."""
     msg = decode_value(F.col("value"), schema)
-    return live.select("id", "offset", *[msg[f].alias(f) for f in PROFILE_FIELDS])
+    return latest.where(F.col("value").isNotNull()).select("id", "offset", *[msg[f].alias(f) for f in PROFILE_FIELDS])
 
 
 def profile_upsert(records: DataFrame, schema: T.StructType) -> DataFrame:
-    return profiles_from_latest(latest_per_key(records), schema)
+    return profiles_from_latest(latest_per_profile(with_profile_id(records)), schema)
+
+
+_POSITION = ["timestamp", "offset", "partition"]
+
 
+def extended_history(history: DataFrame | None, records: DataFrame,
+                     bucket_micros: int = times.MICROS_PER_HOUR) -> DataFrame:
+    """A history with more records merged in: every record, deletes included, with ``valid_to``,
+    the time of the key's next record.
 
-def profile_history(records: DataFrame, schema: T.StructType,
-                    bucket_micros: int = times.MICROS_PER_HOUR) -> DataFrame:
+    Only what a key did from its first new record on is put in order again; everything before
+    stays as it is. Records may come late, and records that the history has already change nothing.
+    """
+    columns = ["id", "key", *_POSITION, "value"]
+    rows = with_profile_id(records).select(*columns)
+    kept = None
+    if history is not None:
+        since = rows.groupBy("key").agg(F.min("timestamp").alias("_since"))
+        marked = history.join(since, "key", "left").withColumn("_again", F.coalesce(
+            F.col("_since").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_since"))), F.lit(False)))
+        kept = marked.where("NOT _again").select(*columns, "valid_to")
+        rows = marked.where("_again").select(*columns).unionByName(rows)
+    rows = rows.dropDuplicates(["key", *_POSITION])
+    bucket = times.floor_div(F.unix_micros("timestamp"), bucket_micros)
+    ordered = (with_next(rows, ["key"], _POSITION, bucket, ["timestamp"])
+               .select(*columns, F.col("next_timestamp").alias("valid_to")))
+    return ordered if kept is None else kept.unionByName(ordered)
+
+
+def profile_versions(history: DataFrame, schema: T.StructType) -> DataFrame:
     """Every version of every profile with the interval it was valid for; a version is
     closed by the key's next record, update or delete."""
-    rows = (records.withColumn("id", key_id(F.col("key"))).where(F.col("id").isNotNull())
-            .select("id", "key", "timestamp", "offset", "value"))
-    bucket = times.floor_div(F.unix_micros("timestamp"), bucket_micros)
-    nxt = with_next(rows, ["key"], ["timestamp", "offset"], bucket, ["timestamp"])
-    versions = nxt.where(F.col("value").isNotNull())
     msg = decode_value(F.col("value"), schema)
-    return versions.select(
-        "id", "offset", F.col("timestamp").alias("valid_from"), F.col("next_timestamp").alias("valid_to"),
-        F.col("next_timestamp").isNull().alias("is_current"),
+    return history.where(F.col("value").isNotNull()).select(
+        "id", "offset", F.col("timestamp").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
         msg["email"].alias("email"), msg["company"].alias("company"), msg["country"].alias("country"))
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferryline.functions import payloads, times
+from ferryline.operators.publish import check_outbox_times
 from ferryline.operators.ranking import nearest_rank
 from ferryline.operators.sequence import with_previous, with_running_max
+from ferryline.operators.warehouse import RECORD_COLUMNS, repair_nulls
 
 QUICK_TOPIC = "quick-messages"
 
@@ -83,6 +85,41 @@ def relay_latency_hourly(latency: DataFrame) -> DataFrame:
     return pct.select("hour", F.col("n").alias("records"), "p50_us", "p99_us", F.col("max").alias("max_us"))
 
 
+def end_to_end_latency(outbox: DataFrame, headers: DataFrame, topic_log: DataFrame, envelopes: DataFrame,
+                       warehouse: DataFrame) -> DataFrame:
+    """Per UTC hour of creation, how many outbox rows reached the topic, the subscription and the
+    warehouse, with percentiles of the microseconds from creation to the first load.
+
+    A topic record names its outbox row in its headers. Rows with impossible times are left out.
+    Wide payloads are reduced to digests and message fields before anything is shuffled.
+    """
+    rows = (check_outbox_times(outbox).where(F.col("reason").isNull())
+            .select("outbox_id", "created_at", times.utc_hour(F.col("created_at")).alias("hour")))
+    message = payloads.decode_message(payloads.payload_text(F.col("value")))
+    records = (topic_log.where(F.col("topic") == F.lit(QUICK_TOPIC))
+               .select("topic", "partition", "offset", F.when(F.octet_length("value") > 0, _digest("value")).alias("digest"),
+                       *[message[f].alias(f) for f in payloads.MESSAGE_FIELDS])
+               .join(headers.where(F.col("outbox_id").isNotNull()).select("topic", "partition", "offset", "outbox_id"),
+                     ["topic", "partition", "offset"]))
+    arrived = envelope_payloads(envelopes).select(_digest("payload")).distinct().withColumn("relayed", F.lit(True))
+    loads = (repair_nulls(warehouse).where(F.col("recordEvent").isNotNull())
+             .groupBy(*RECORD_COLUMNS).agg(F.min(times.parse_utc_wall_prefix(F.col("loadTs"))).alias("loaded_at")))
+    traced = (records.join(arrived, "digest", "left")
+              .join(loads, F.col("relayed") & (F.col("eventId") == F.col("recordEvent"))
+                    & F.col("name").eqNullSafe(F.col("recordName"))
+                    & F.col("ingestionTs").eqNullSafe(F.col("recordTs")), "left")
+              .groupBy("outbox_id").agg(F.max("relayed").alias("relayed"), F.min("loaded_at").alias("loaded_at"),
+                                        F.lit(True).alias("published")))
+    traced = rows.join(traced, "outbox_id", "left").withColumn(
+        "latency_us", F.unix_micros("loaded_at") - F.unix_micros("created_at"))
+    counts = traced.groupBy("hour").agg(
+        F.count("*").alias("outbox_rows"), F.count("published").alias("published"),
+        F.count("relayed").alias("relayed"), F.count("loaded_at").alias("loaded"))
+    ranks = nearest_rank(traced, ["hour"], "latency_us", {"p50_us": 50, "p99_us": 99})
+    return (counts.join(ranks, "hour", "left")
+            .select("hour", "outbox_rows", "published", "relayed", "loaded", "p50_us", "p99_us", F.col("max").alias("max_us")))
+
+
 def relay_latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate hourly p50, p95 and p99 with a bounded-memory quantile sketch; the
     rank error is at most 1/accuracy of the hour's rows."""

@@ -80,6 +80,14 @@ def idempotent_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(decoded.schema).parquet(table)
 
 
+def curated_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per published event: wrapped payloads recovered, repeats merged, messages
+    without a valid event id in quarantine."""
+    run = new_run_folder(spark, "curated_messages")
+    jobs.curate(spark, tables.envelopes(spark, root), f"{run}/messages", f"{run}/quarantine")
+    return ingest_ops.curated_events(spark.read.parquet(f"{run}/messages"))
+
+
 def warehouse_append_halves(spark: SparkSession, root: str, split: str = "2026-03-09T00:00:00Z") -> DataFrame:
     """Ingest in two disjoint runs, each with its own load time, into one table."""
     table = new_run_folder(spark, "warehouse_append_halves") + "/warehouse"

@@ -39,6 +39,13 @@ def relay_latency_hourly(spark: SparkSession, root: str) -> DataFrame:
     return relay.relay_latency_hourly(relay.relay_latency(tables.topic_log(spark, root), tables.envelopes(spark, root)))
 
 
+def relay_end_to_end_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, how far outbox rows came and how long they took from creation to load."""
+    return relay.end_to_end_latency(tables.outbox(spark, root), tables.read_table(spark, root, "record_headers"),
+                                    tables.topic_log(spark, root), tables.envelopes(spark, root),
+                                    tables.warehouse_rows(spark, root))
+
+
 def approx_relay_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate hourly p50, p95 and p99 of relay latency."""
     return relay.relay_latency_quantiles(relay.relay_latency(tables.topic_log(spark, root), tables.envelopes(spark, root)))

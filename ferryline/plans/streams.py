@@ -194,8 +194,8 @@ def _profile_schema(spark: SparkSession, root: str) -> T.StructType:
 def stream_profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keep the profiles table current from the update stream, batch by batch."""
     run = new_run_folder(spark, "stream_profile_merge")
-    stream_jobs.profile_merge_stream(_topic_stream(spark, root), f"{run}/merge_log", f"{run}/checkpoint")
-    return stream_jobs.profiles_table(spark.read.parquet(f"{run}/merge_log"), _profile_schema(spark, root))
+    stream_jobs.profile_merge_stream(_topic_stream(spark, root), f"{run}/profiles", f"{run}/checkpoint")
+    return stream_jobs.profiles_table(spark, f"{run}/profiles", _profile_schema(spark, root))
 
 
 def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ update log: each micro-batch writes the rows it changed to its own ``batch_id``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +20,7 @@ from ferryline.operators import profiles as profile_ops
 from ferryline.operators.publish import publish_outbox
 from ferryline.operators.relay import relay_envelopes
 from ferryline.sources.sinks import topic_record_frame, write_batch
+from ferryline.sources.workspace import path_exists
 from ferryline.streaming.runtime import await_done, with_trigger
 
 
@@ -106,23 +107,47 @@ def sliding_throughput(topic_records: DataFrame, table: str, checkpoint: str, tr
     _update_log(counts, table, checkpoint, trigger)
 
 
-def profile_merge_stream(topic_records: DataFrame, merge_log: str, checkpoint: str,
-                         trigger: str | None = None) -> None:
-    """Merge profile updates batch by batch: each batch writes only its own latest
-    record per key (deletes included) to the merge log; the profiles table is the
-    latest record per key over the log, so a replayed batch changes nothing and the
-    result does not depend on batch boundaries."""
-    records = profile_ops.profile_records(topic_records).where(F.col("key").isNotNull())
+#: Micro-batches after which a merged table's updates are folded into a new full version of it.
+FOLD_EVERY = 100
+
+
+def profile_merge_stream(topic_records: DataFrame, table: str, checkpoint: str, trigger: str | None = None,
+                         fold_every: int = FOLD_EVERY) -> None:
+    """Merge profile updates batch by batch.
+
+    Each batch writes the latest record of the profiles it has (deletes included) under
+    ``table/updates``. Every ``fold_every`` batches all updates so far become a full version under
+    ``table/folded``, and readers start from there. A replayed batch writes the same again, and the
+    result does not depend on batch boundaries. Older versions and updates may be deleted once no
+    reader uses them.
+    """
+    records = profile_ops.with_profile_id(profile_ops.profile_records(topic_records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(profile_ops.latest_per_key(batch), merge_log, batch_id)
+        write_batch(profile_ops.latest_per_profile(batch), f"{table}/updates", batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            write_batch(merged_profiles(batch.sparkSession, table, batch_id, fold_every), f"{table}/folded", batch_id)
 
     w = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     await_done(with_trigger(w, trigger).start())
 
 
-def profiles_table(merge_log: DataFrame, schema: T.StructType) -> DataFrame:
-    return profile_ops.profiles_from_latest(profile_ops.latest_per_key(merge_log.drop("batch_id")), schema)
+def merged_profiles(spark: SparkSession, table: str, last_batch: int, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """The latest record of each profile after a batch: the last full version before that batch, and
+    the updates since. A version counts once its write is complete."""
+    folded = last_batch // fold_every * fold_every - 1
+    while folded >= 0 and not path_exists(spark, f"{table}/folded/batch_id={folded}/_SUCCESS"):
+        folded -= fold_every
+    rows = spark.read.parquet(f"{table}/updates").where(F.col("batch_id").between(folded + 1, last_batch)).drop("batch_id")
+    if folded >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{table}/folded/batch_id={folded}"))
+    return profile_ops.latest_per_profile(rows)
+
+
+def profiles_table(spark: SparkSession, table: str, schema: T.StructType, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """The profiles as of the last batch that ``profile_merge_stream`` wrote."""
+    last = spark.read.parquet(f"{table}/updates").agg(F.max("batch_id")).first()[0]
+    return profile_ops.profiles_from_latest(merged_profiles(spark, table, -1 if last is None else last, fold_every), schema)
 
 
 def start_route(topic_records: DataFrame, topic: str, schema: T.StructType, table: str, checkpoint: str,
