@@ -56,6 +56,9 @@ def ingest(envelopes: DataFrame, table: str, *, load_time: datetime | str | None
         rows = rows.withColumn(name, col)
     if fmt == "table":
         return sinks.insert_into(rows, table)
+    if partition_by:
+        # Few files per partition: rows are gathered by it, and large partitions are split again.
+        rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
     columns = list(ingest_ops.WAREHOUSE_COLUMNS) + list((extra or {}).keys())
     return sinks.append_by_position(rows, table, columns, fmt=fmt, options=options, partition_by=partition_by)
 
