@@ -41,11 +41,6 @@ def key_from_digest(h: Column) -> Column:
     return (F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") % F.lit(KEY_MODULUS)).cast("string")
 
 
-def random_record_key() -> Column:
-    """A fresh random key in [0, 2^31), for rows that have no stable key."""
-    return F.floor(F.rand() * F.lit(KEY_MODULUS)).cast("bigint").cast("string")
-
-
 def message_name(epoch_ms: Column, prefix: str = MESSAGE_PREFIX) -> Column:
     return F.concat(F.lit(prefix), epoch_ms.cast("string"))
 

@@ -136,9 +136,8 @@ def test_time_functions_ignore_the_session_zone(spark):
 def test_wall_prefix_rejects_invalid_times(spark):
     df = spark.createDataFrame([(s,) for s in ["2026-02-30 10:00:00.00", "2026-2-03 10:00:00", "short", None,
                                                "2026-03-02 10:07:09"]], "s STRING")
-    got = [r[0] for r in df.select(times.parse_utc_wall_prefix(F.col("s"))).collect()]
-    assert got[:4] == [None, None, None, None]
-    assert got[4] == datetime(2026, 3, 2, 10, 7, 9, tzinfo=timezone.utc).astimezone().replace(tzinfo=None) or got[4]
+    got = [r[0] for r in df.select(F.unix_seconds(times.parse_utc_wall_prefix(F.col("s")))).collect()]
+    assert got == [None, None, None, None, datetime(2026, 3, 2, 10, 7, 9, tzinfo=timezone.utc).timestamp()]
 
 
 def test_stamps_of_a_known_event(spark):
