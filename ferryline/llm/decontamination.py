@@ -1,7 +1,12 @@
 """Documents that hold benchmark items, exact or edited.
 
-The rarest word runs of each item are seeds. Where a document has one, the passage around it
-is aligned with the item by the Smith-Waterman method, which scores edited copies too.
+Pairs of neighbouring words of each item are seeds. Where a document has several in the right
+places, the passage around them is aligned with the item by the Smith-Waterman method, which
+scores edited copies too.
+
+Each edit costs at least as many points as it breaks pairs. The points that a copy may lose
+therefore say how many pairs are intact at least, and an item can do without its most common
+pairs as seeds without a copy being missed.
 """
 
 from __future__ import annotations
@@ -16,8 +21,10 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.words import LETTERS_AND_DIGITS, window_hashes, words_of
 
-#: Words in a seed, and the share of an item's runs, rarest first, that serve as seeds.
-SEED_WORDS, SEED_SHARE = 4, 0.5
+#: Words in a seed, and in the shortest item that is searched.
+SEED_WORDS, ITEM_WORDS = 2, 4
+#: Seeds that a passage must share with an item, if the item is long enough to promise as many.
+SHARED_SEEDS = 3
 #: Points for an equal word, a changed word, and a word that one side lacks.
 MATCH, CHANGE, GAP = 2, -1, -1
 _FILTER_BITS = 22
@@ -46,22 +53,31 @@ def _finder(wanted: np.ndarray):
 
 
 def _counter(wanted: np.ndarray):
-    """In how many documents each wanted run occurs, for one task's documents."""
+    """How often each wanted run occurs in one task's documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = _finder(wanted), defaultdict(int)
         for batch in batches:
             for words in words_of(batch.column(1), lower=True, word_bytes=LETTERS_AND_DIGITS):
-                _, row, runs = _runs(words)
-                hits = found(runs)
-                pairs = np.unique(np.stack([row[hits].astype(np.uint64), runs[hits]]), axis=1)
-                for run, n in zip(*np.unique(pairs[1], return_counts=True)):
+                _, _, runs = _runs(words)
+                for run, n in zip(*np.unique(runs[found(runs)], return_counts=True)):
                     total[run] += int(n)
         yield pa.record_batch([pa.array(np.array(list(total), dtype=np.uint64).view(np.int64)),
-                               pa.array(list(total.values()), pa.int64())], names=["run", "docs"])
+                               pa.array(list(total.values()), pa.int64())], names=["run", "times"])
 
     return count
 
 
+def _losses(words: int, threshold: float) -> int:
+    """Points that an alignment with an item of so many words may lack to a perfect one. It has
+    no more broken seeds than that, and no more words that only one side has."""
+    return int(MATCH * (1 - threshold) * words + 1e-6)
+
+
+def _shared(words: int, threshold: float) -> int:
+    """Seeds that a passage must share with an item of so many words."""
+    return min(SHARED_SEEDS, max(1, words - SEED_WORDS + 1 - _losses(words, threshold)))
+
+
 def alignment(item: np.ndarray, passage: np.ndarray) -> int:
     """The best Smith-Waterman score of any part of one word sequence with any part of another."""
     best, above, steps = 0, np.zeros(len(passage) + 1, dtype=np.int64), np.arange(len(passage) + 1) * -GAP
@@ -73,30 +89,48 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def _aligner(items: list[tuple[int, np.ndarray]], seeds: dict[int, list[tuple[int, int]]], threshold: float):
+def _aligner(items: list[tuple[int, np.ndarray]], seeds: np.ndarray, owners: np.ndarray, places: np.ndarray, threshold: float):
+    """Matches of the items, given their seeds in ascending order, and the item and place of each."""
+    losses = np.array([_losses(len(own), threshold) for _, own in items], dtype=np.int64)
+    others = np.array([_shared(len(own), threshold) - 1 for _, own in items], dtype=np.int64)
+
+    def passages(words, found) -> Iterator[tuple[int, int, int]]:
+        """Row, item and about the first word of each passage that shares enough seeds."""
+        at, row, runs = _runs(words)
+        hits = found(runs)
+        first = np.searchsorted(seeds, runs[hits])
+        times = np.searchsorted(seeds, runs[hits], side="right") - first
+        seed = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        begin, pair = np.repeat(at[hits], times) - places[seed], np.repeat(row[hits], times) * len(items) + owners[seed]
+        order = np.lexsort((begin, pair))
+        begin, pair = begin[order], pair[order]
+        item = pair % max(1, len(items))
+        last = np.arange(len(pair)) + others[item]
+        inside = last < len(pair)
+        last[~inside] = 0
+        near = inside & (pair[last] == pair) & (begin[last] - begin <= losses[item])
+        yield from zip((pair[near] // max(1, len(items))).tolist(), item[near].tolist(), begin[near].tolist())
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _finder(np.array(list(seeds), dtype=np.uint64))
+        found = _finder(seeds)
         for batch in batches:
             out = {}
             for words in words_of(batch.column(1), lower=True, word_bytes=LETTERS_AND_DIGITS):
-                at, row, runs = _runs(words)
-                starts = defaultdict(list)
-                for k in found(runs):
-                    for item, place in seeds[int(runs[k])]:
-                        starts[int(row[k]), item].append(int(at[k]) - place)
-                for (r, k), begins in starts.items():
+                before, reach = None, 0
+                for r, k, begin in passages(words, found):
+                    if (r, k) == before and begin <= reach:
+                        continue
                     (item, own), low, high = items[k], words.bounds[r], words.bounds[r + 1]
-                    best, reach = (0, 0), -1
-                    for begin in sorted(begins):
-                        if begin > reach:
-                            reach = begin + len(own) // 2
-                            a, b = max(low, begin - len(own) // 2), min(high, reach + 2 * len(own))
-                            best = max(best, (alignment(own, words.hashes[a:b]), int(low - begin)))
-                    score = best[0] / (MATCH * len(own))
-                    if score >= threshold:
-                        found_at = int(words.first + r), item
-                        out[found_at] = max(out.get(found_at, (0, 0)), (score, max(0, -best[1])))
-            columns = list(zip(*((batch.column(0)[r].as_py(), item, *at) for (r, item), at in out.items()))) or [[]] * 4
+                    before, reach = (r, k), begin + len(own) // 2
+                    passage = words.hashes[max(low, begin - losses[k]):min(high, reach + len(own) + losses[k])]
+                    # No alignment scores better than the share of the item's words that occur at all.
+                    if np.isin(own, passage).mean() >= threshold:
+                        score = alignment(own, passage) / (MATCH * len(own))
+                        if score >= threshold:
+                            found_at = int(words.first + r), item
+                            out[found_at] = max(out.get(found_at, (0, 0)), (score, min(0, int(low - begin))))
+            columns = list(zip(*((batch.column(0)[r].as_py(), item, score, -start)
+                                 for (r, item), (score, start) in out.items()))) or [[]] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                                   names=["doc_id", "item_id", "score", "first_word"])
 
@@ -109,7 +143,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
 
     score is the alignment's share of a perfect one; rows reach `threshold`. first_word is about
     where the passage starts, in words of letters and digits, whose case doesn't count. A null
-    or empty document or item matches nothing; an item shorter than a seed isn't searched. Of
+    or empty document or item matches nothing; an item of fewer than four words isn't searched. Of
     several texts with one item_id, the best match counts.
     Repeated documents return as often as they came. Other columns are ignored.
 
@@ -125,19 +159,21 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
         items, runs = [], []
         for words in words_of(rows["text"].combine_chunks(), lower=True, word_bytes=LETTERS_AND_DIGITS):
             at, row, hashes = _runs(words)
-            for r in np.unique(row):
-                runs.append((len(items), at[row == r] - words.bounds[r], hashes[row == r]))
+            for r in np.flatnonzero(np.diff(words.bounds) >= ITEM_WORDS):
+                runs.append((at[row == r] - words.bounds[r], hashes[row == r]))
                 items.append((rows["item_id"][int(words.first + r)].as_py(),
                               words.hashes[words.bounds[r]:words.bounds[r + 1]]))
-        wanted = np.concatenate([h for _, _, h in runs] or [np.zeros(1, dtype=np.uint64)])
-        counts = {r.run % 2**64: r.docs for r in docs.mapInArrow(_counter(wanted), "run long, docs long")
-                  .groupBy("run").agg(F.sum("docs").alias("docs")).collect()}
-        seeds = defaultdict(list)
-        for item, places, hashes in runs:
+        wanted = np.concatenate([h for _, h in runs] or [np.zeros(0, dtype=np.uint64)])
+        counts = {r.run % 2**64: r.times for r in docs.mapInArrow(_counter(wanted), "run long, times long")
+                  .groupBy("run").agg(F.sum("times").alias("times")).collect()}
+        seeds = []
+        for k, (places, hashes) in enumerate(runs):
+            words = len(items[k][1])
             rarest = sorted(range(len(hashes)), key=lambda i: (counts.get(int(hashes[i]), 0), i))
-            for i in rarest[:max(1, round(SEED_SHARE * len(hashes)))]:
-                seeds[int(hashes[i])].append((item, int(places[i])))
-        found.append(docs.mapInArrow(_aligner(items, dict(seeds) or {0: []}, threshold),
+            seeds += [(int(hashes[i]), k, int(places[i])) for i in rarest[:_losses(words, threshold) + _shared(words, threshold)]]
+        seeds.sort()
+        columns = [np.array([s[c] for s in seeds], dtype=t) for c, t in enumerate((np.uint64, np.int64, np.int64))]
+        found.append(docs.mapInArrow(_aligner(items, *columns, threshold),
                                      "doc_id long, item_id long, score double, first_word long"))
     result = found[0]
     for other in found[1:]:
