@@ -176,19 +176,26 @@ def relay_join_stream(topic_records: DataFrame, envelopes: DataFrame, path: str,
                       trigger: str | None = None, bound: str = "1 hour", delay: str = "2 hours") -> None:
     """Match topic records to subscription messages live: a stream-stream join on a digest of
     the payload, with a message accepted from shortly before the record up to ``bound`` after
-    it. A wrapped message counts by its inner payload. Each side keeps one row per payload until
-    its watermark passes, so retries, redeliveries and payloads that occur over and over don't
-    multiply. The watermarks also bound the join's state."""
+    it. A wrapped message counts by its inner payload.
+
+    Every record takes part, retries too. Of the messages with one payload, one stands for all
+    that were published in the same minute, so a record has at most one match per minute however
+    often its payload occurs. A record matches if that minute reaches into its time bounds; the
+    message itself may then lie up to a minute outside them. The watermarks bound the state."""
     t = (topic_records.where((F.col("topic") == F.lit("quick-messages")) & F.col("value").isNotNull()
                              & (F.octet_length("value") > 0))
          .select("partition", "offset", F.col("timestamp").alias("record_ts"), F.sha2("value", 256).alias("t_payload"))
-         .withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(["t_payload"]))
+         .withWatermark("record_ts", delay))
     e = (envelopes.select("messageId", F.sha2(relay_match_payload(F.col("recordData")), 256).alias("e_payload"),
                           times.parse_rfc3339(F.col("publishTime")).alias("publish_ts"))
-         .withWatermark("publish_ts", delay).dropDuplicatesWithinWatermark(["e_payload"]))
+         .withColumn("minute", F.date_trunc("minute", "publish_ts"))
+         .withWatermark("publish_ts", delay).dropDuplicatesWithinWatermark(["e_payload", "minute"]))
+    # The bounds on publish_ts follow from those on its minute; Spark needs them to drop old state.
     cond = ((F.col("t_payload") == F.col("e_payload"))
-            & (F.col("publish_ts") >= F.col("record_ts") - F.expr("INTERVAL 1 MINUTE"))
-            & (F.col("publish_ts") <= F.col("record_ts") + F.expr(f"INTERVAL {bound}")))
+            & (F.col("minute") > F.col("record_ts") - F.expr("INTERVAL 2 MINUTES"))
+            & (F.col("minute") <= F.col("record_ts") + F.expr(f"INTERVAL {bound}"))
+            & (F.col("publish_ts") >= F.col("record_ts") - F.expr("INTERVAL 2 MINUTES"))
+            & (F.col("publish_ts") <= F.col("record_ts") + F.expr(f"INTERVAL {bound}") + F.expr("INTERVAL 1 MINUTE")))
     j = t.join(e, cond, "inner").select(
         "partition", "offset", "messageId", "record_ts", "publish_ts",
         (F.unix_micros("publish_ts") - F.unix_micros("record_ts")).alias("latency_us"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ferryline import jobs
 from ferryline.plans import loads, outbox, profiles, streams
 from ferryline.sources import tables
+from ferryline.streaming.jobs import relay_join_stream
 
 COLS = ["recordName", "recordEvent", "recordTs"]
 
@@ -93,3 +94,22 @@ def test_batch_counts_match_rows_written(spark, sf001):
     df = streams.batch_observed_counts(spark, sf001)
     assert df.where(F.col("input_rows") != F.col("written_rows")).count() == 0
     assert df.agg(F.sum("input_rows")).first()[0] == tables.envelopes(spark, sf001).count()
+
+
+def test_relay_join_matches_every_record_of_a_repeated_payload(spark, tmp_path):
+    # Made-up records: 40 retries in one minute, one record five hours later, one that was never
+    # relayed, and one whose only message in its time bounds follows an equal one just before them.
+    at = lambda hour, minute, second: f"2026-03-02 {hour:02}:{minute:02}:{second:02}"
+    records = [(k, "again", at(1, 0, k)) for k in range(40)] + [(40, "again", at(6, 0, 0)), (41, "lost", at(1, 0, 0)),
+                                                                (42, "edge", at(3, 1, 30))]
+    messages = [("again", at(1, 0, k)) for k in range(40)] + [("again", at(6, 0, 5)), ("edge", at(3, 0, 10)), ("edge", at(3, 0, 40))]
+    (spark.createDataFrame(records, "offset long, value string, at string").coalesce(1)
+     .select(F.lit("quick-messages").alias("topic"), F.lit(0).alias("partition"), "offset", F.encode("value", "UTF-8").alias("value"),
+             F.to_timestamp("at").alias("timestamp")).write.parquet(f"{tmp_path}/topic"))
+    (spark.createDataFrame([(str(k), *m) for k, m in enumerate(messages)], "messageId string, data string, at string").coalesce(1)
+     .select("messageId", F.encode("data", "UTF-8").alias("recordData"),
+             F.date_format(F.to_timestamp("at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("publishTime")).write.parquet(f"{tmp_path}/messages"))
+    source = lambda name: spark.readStream.schema(spark.read.parquet(f"{tmp_path}/{name}").schema).parquet(f"{tmp_path}/{name}")
+    relay_join_stream(source("topic"), source("messages"), f"{tmp_path}/matches", f"{tmp_path}/checkpoint")
+    got = Counter(r.offset for r in spark.read.parquet(f"{tmp_path}/matches").collect())
+    assert got == Counter([*range(41), 42])
