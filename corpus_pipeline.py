@@ -35,8 +35,10 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each class of near copies, the one with the smallest doc_id."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each class of near copies, which are alike to 80 % or more: the one
+    with the smallest doc_id."""
+    copies = near_duplicates(docs, percent=80).where("NOT kept")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,9 +22,8 @@ from ferryline.llm.words import mixed, window_hashes, words_of
 from ferryline.sources.workspace import checkpointed
 
 SHINGLE_WORDS = 5
-#: Registers, and registers in a band: two sets of similarity 0.85 share one of the 36 bands
-#: with a probability of 0.9999991.
-REGISTERS, BAND = 252, 7
+#: Registers, and how likely two sets of just the wanted similarity may share no band of them.
+REGISTERS, MISSED = 252, 1e-5
 #: Scale of the registers: base, rate, and largest value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Members of a band bucket that are compared in one group; larger buckets are dealt in blocks.
@@ -62,24 +61,34 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64)
-    for batch in batches:
-        counts, digests, sketches, bands = [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            values = registers(shingles)
-            counts.append(len(shingles))
-            digests.append(_digest(shingles))
-            sketches.append(values.tobytes())
-            keys = np.zeros(len(places), dtype=np.uint64)
-            for column in values.reshape(len(places), BAND).T:
-                keys = mixed(keys + column + places)
-            bands.append(keys.view(np.int64))
-        flat = np.concatenate(bands) if bands else np.empty(0, dtype=np.int64)
-        ends = np.arange(len(bands) + 1, dtype=np.int32) * len(places)
-        yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                               pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
-                              names=["doc_id", "n_shingles", "digest", "registers", "bands"])
+def band_size(percent: int) -> int:
+    """Registers in a band: as many as MISSED allows, since longer bands have fewer chance pairs."""
+    sizes = [b for b in range(REGISTERS, 0, -1) if REGISTERS % b == 0]
+    return next((b for b in sizes if (1 - (percent / 100) ** b) ** (REGISTERS // b) <= MISSED), 1)
+
+
+def _sketcher(band: int):
+    places = np.arange(1, REGISTERS // band + 1, dtype=np.uint64)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, digests, sketches, bands = [], [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                values = registers(shingles)
+                counts.append(len(shingles))
+                digests.append(_digest(shingles))
+                sketches.append(values.tobytes())
+                keys = np.zeros(len(places), dtype=np.uint64)
+                for column in values.reshape(len(places), band).T:
+                    keys = mixed(keys + column + places)
+                bands.append(keys.view(np.int64))
+            flat = np.concatenate(bands) if bands else np.empty(0, dtype=np.int64)
+            ends = np.arange(len(bands) + 1, dtype=np.int32) * len(places)
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                                   pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
+                                  names=["doc_id", "n_shingles", "digest", "registers", "bands"])
+
+    return sketch
 
 
 def estimated(n_u: np.ndarray, n_v: np.ndarray, larger: np.ndarray, smaller: np.ndarray) -> np.ndarray:
@@ -163,7 +172,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = checkpointed(texts.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>"))
+        _sketcher(band_size(percent)), "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>"))
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
                .groupBy("digest").agg(F.min("doc_id").alias("least")))
     firsts = (sketches.join(classes, "digest").where("doc_id = least")
