@@ -27,8 +27,16 @@ _ASSIGN_CHARS = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Strings of at least this length, with a letter and a digit, are put to the test of tokens.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+
+def _strings(marks: str) -> re.Pattern:
+    """Strings of 16 characters or more that are put to the test of tokens: letters, digits and
+    these marks, with a letter, and with a digit or a capital after a small letter."""
+    return re.compile(rf"(?<![A-Za-z0-9{marks}])(?=[A-Za-z{marks}]*[0-9]|[A-Za-z{marks}]*?[a-z][A-Z])"
+                      rf"(?=[0-9{marks}]*[A-Za-z])[A-Za-z0-9{marks}]{{16,}}")
+
+
+#: Whole strings, and their parts between slashes and equals signs, as in paths and queries of URLs.
+_WHOLE, _PART = _strings("+/_=-"), _strings("+_-")
 # Digests of 128 to 512 bits in hex digits, and UUIDs: they name things and open nothing.
 _KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
                     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})=*")
@@ -51,10 +59,16 @@ def secret_spans(text: str, encoding, efficiency: float) -> list[tuple[int, int,
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     spans.sort()
     starts, reached = [a for a, _, _ in spans], [0, *accumulate((b for _, b, _ in spans), max)]
-    for m in _CANDIDATE.finditer(text):
-        if (not _KNOWN.fullmatch(m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
-                and len(m[0]) < efficiency * len(encoding.encode_ordinary(m[0]))):
-            spans.append((m.start(), m.end(), "random"))
+
+    def is_random(m: re.Match) -> bool:
+        return (not _KNOWN.fullmatch(m[0]) and reached[bisect_left(starts, m.end())] <= m.start()
+                and len(m[0]) < efficiency * len(encoding.encode_ordinary(m[0])))
+
+    for whole in _WHOLE.finditer(text):
+        if is_random(whole):
+            spans.append((*whole.span(), "random"))
+        elif "/" in whole[0] or "=" in whole[0]:
+            spans += [(*part.span(), "random") for part in _PART.finditer(text, *whole.span()) if is_random(part)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
