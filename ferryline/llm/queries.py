@@ -13,16 +13,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.llm.clustering import clustered
 from ferryline.llm.decontamination import benchmark_matches
 from ferryline.llm.exact_duplicates import exact_duplicates
 from ferryline.llm.language import fit_languages, language_of
 from ferryline.llm.main_text import main_texts
+from ferryline.llm.mixing import mixture, numbered
 from ferryline.llm.near_duplicates import near_duplicates
 from ferryline.llm.packing import packed_sequences
 from ferryline.llm.repeated_passages import without_repeated_passages
 from ferryline.llm.secrets import with_secrets
 from ferryline.llm.sharding import interleaved_shards
+from ferryline.llm.spelling import letter_runs, variants
 from ferryline.sources.tables import read_table
+from ferryline.sources.workspace import saved
 
 
 def vocabulary(name: str) -> str:
@@ -94,3 +98,34 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document stays once passages of earlier documents are removed."""
     kept = without_repeated_passages(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each vector after three rounds, with digests of the centroids."""
+    return clustered(read_table(spark, sf_dir, "embeddings"), clusters=16, rounds=3)
+
+
+def word_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usual form of each word that occurs three times, and how many words are spelled alike.
+
+    So that a clean corpus has misspelled words too, one in 97 of a document's words loses a
+    letter, chosen by a checksum of the document's id and the word.
+    """
+    runs = (read_table(spark, sf_dir, "documents")
+            .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"), F.explode(letter_runs(F.col("text"))).alias("run")))
+    digest, length = F.crc32(F.concat_ws(":", "doc_id", "run")), F.length("run")
+    place = (digest % length).cast("int")
+    shorter = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, length))
+    words = (runs.select(F.when(digest % 97 == 0, shorter).otherwise(F.col("run")).alias("word"))
+             .groupBy("word").agg(F.count("*").alias("n")).where((F.length("word") >= 5) & (F.col("n") >= 3)))
+    return variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes. The sources,
+    in order, weigh 5, 2 and 1 in turn."""
+    words = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+    rows = saved(read_table(spark, sf_dir, "documents").select("doc_id", "source", words.alias("size")), "document-sizes")
+    sources = numbered(rows.select("source").distinct(), F.col("source").asc_nulls_last())
+    weights = sources.select("source", F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("number") % 3 + 1).cast("int")).alias("weight"))
+    return mixture(rows, weights).select("doc_id", "size", "source_size", "target", "taken")
