@@ -61,7 +61,7 @@ def is_blank(text: Column) -> Column:
 # Wrapped payloads: a misconfigured relay sends {"schema": {...}, "payload": "<text>"}.
 _WRAPPER_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType(), True) for f in MESSAGE_FIELDS]
-    + [T.StructField("schema", T.VariantType(), True), T.StructField("payload", T.VariantType(), True)]
+    + [T.StructField("schema", T.StringType(), True), T.StructField("payload", T.VariantType(), True)]
 )
 
 
@@ -81,8 +81,9 @@ def decode_unwrapping(text: Column) -> Column:
     """
     outer = F.from_json(text, _WRAPPER_SCHEMA)
     payload = outer["payload"]
-    wrapped = (outer["schema"].isNotNull() & payload.isNotNull()
-               & (F.schema_of_variant(payload) == F.lit("STRING")))
+    # The schema is read as text, since a VARIANT takes no repeated keys. A JSON null in it gives a null.
+    has_schema = outer["schema"].isNotNull() | F.array_contains(object_keys(text), "schema")
+    wrapped = payload.isNotNull() & (F.schema_of_variant(payload) == F.lit("STRING")) & has_schema
     wrapped = F.coalesce(wrapped, F.lit(False))
     inner = F.when(wrapped, F.variant_get(payload, "$", "string"))
     inner_msg = F.from_json(without_mark(inner), MESSAGE_SCHEMA)

@@ -41,6 +41,12 @@ def key_from_digest(h: Column) -> Column:
     return (F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") % F.lit(KEY_MODULUS)).cast("string")
 
 
+def stored_row_key() -> Column:
+    """A key for the rows of a Parquet table that has none: the row's file and its place there. It
+    never repeats, and stays the same as long as the stored files do. Use it right on the scan."""
+    return F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
 def message_name(epoch_ms: Column, prefix: str = MESSAGE_PREFIX) -> Column:
     return F.concat(F.lit(prefix), epoch_ms.cast("string"))
 

@@ -82,6 +82,9 @@ def format_wall(ntz: Column, pattern: str) -> Column:
     pieces = [m[0] for m in re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|[^A-Za-z']+", pattern)]
     fields = {"yyyy": F.year, "MM": F.month, "dd": F.dayofmonth, "HH": F.hour, "mm": F.minute, "ss": F.second,
               "M": F.month, "d": F.dayofmonth, "H": F.hour, "m": F.minute, "s": F.second}
+    fraction = (F.date_part(F.lit("SECOND"), ntz) * MICROS_PER_SECOND).cast("bigint") % MICROS_PER_SECOND
+    for digits in range(1, 7):
+        fields["S" * digits] = lambda _, n=digits: F.substring(F.lpad(fraction.cast("string"), 6, "0"), 1, n)
     if any(p[0].isalpha() and p not in fields for p in pieces):
         return F.date_format(ntz, pattern)
     text = []

@@ -191,7 +191,8 @@ def main(argv: list[str] | None = None) -> int:
     pub.add_argument("--bootstrap-servers")
     ing = sub.add_parser("ingest", help="decode subscription envelopes into the warehouse table")
     ing.add_argument("--source", required=True, help="Parquet folder of envelopes")
-    ing.add_argument("--table", required=True, help="warehouse table folder")
+    ing.add_argument("--table", required=True, help="warehouse table folder, or a table's name with --named")
+    ing.add_argument("--named", action="store_true", help="append to an existing catalog table by column position")
     ing.add_argument("--stream", action="store_true", help="run as a checkpointed stream")
     ing.add_argument("--checkpoint", help="checkpoint folder for --stream")
     ing.add_argument("--trigger", default="10 seconds", help="micro-batch interval, or available-now")
@@ -205,14 +206,13 @@ def main(argv: list[str] | None = None) -> int:
         log.info("published %d records", n)
     elif a.stream:
         from ferryline.streaming import ingest as stream_ingest
-        from ferryline.streaming.runtime import BatchCountLogger, read_stream
+        from ferryline.streaming.runtime import read_stream
         if not a.checkpoint:
             p.error("--stream needs --checkpoint")
-        spark.streams.addListener(BatchCountLogger())
-        stream_ingest.ingest_to_files(read_stream(spark, a.source, tables.ENVELOPE_SCHEMA), a.table, a.checkpoint,
-                                      a.trigger)
+        run = stream_ingest.ingest_to_named_table if a.named else stream_ingest.ingest_to_files
+        run(read_stream(spark, a.source, tables.ENVELOPE_SCHEMA), a.table, a.checkpoint, a.trigger)
     else:
-        n = ingest(spark.read.schema(tables.ENVELOPE_SCHEMA).parquet(a.source), a.table)
+        n = ingest(spark.read.schema(tables.ENVELOPE_SCHEMA).parquet(a.source), a.table, fmt="table" if a.named else "parquet")
         log.info("ingested %d rows", n)
     return 0
 

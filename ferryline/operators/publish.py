@@ -58,6 +58,19 @@ def publish_table_rows(df: DataFrame, key_column: str) -> DataFrame:
                      stamps.encode_row(*df.columns).alias("value"))
 
 
+def publish_stored_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One message per row of a Parquet table (or a stream of its files) that has no unique key:
+    ``eventId``, record ``key`` and the whole row, with its event id, as a JSON object.
+
+    The ids come from where a row is stored, so equal rows get ids of their own, and publishing the
+    same files again repeats every id and key. ``df`` is the scan itself, filtered at most.
+    """
+    stored = df.select("*", stamps.md5_hex(stamps.stored_row_key()).alias("_digest"))
+    event_id = stamps.uuid_from_digest(F.col("_digest")).alias("eventId")
+    return stored.select(event_id, stamps.key_from_digest(F.col("_digest")).alias("key"), *keep,
+                         stamps.encode_row(event_id, *df.columns).alias("value"))
+
+
 # Outbox ids are time-ordered: (ms since 2020-01-01) << 22 | worker << 12 | sequence.
 OUTBOX_ID_EPOCH_MS = 1_577_836_800_000
 OUTBOX_ID_TIME_SHIFT = 22

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline import jobs
 from ferryline.operators import publish
-from ferryline.sources import tables
+from ferryline.sources import sinks, tables
 from ferryline.sources.routes import load_routes
 from ferryline.sources.workspace import new_run_folder
 
@@ -27,6 +27,15 @@ def publish_table_rows(spark: SparkSession, root: str, table: str = "documents",
     return publish.publish_table_rows(tables.read_table(spark, root, table), key)
 
 
+def publish_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes every order line under an event id of its own, though no column identifies one;
+    returns the records in the topic."""
+    topic = new_run_folder(spark, "publish_order_lines") + "/topic"
+    lines = publish.publish_stored_rows(tables.read_table(spark, root, "lineitem"), keep=("l_orderkey", "l_linenumber"))
+    sinks.append(lines, topic)
+    return spark.read.schema(lines.schema).parquet(topic)
+
+
 def outbox_time_check(spark: SparkSession, root: str) -> DataFrame:
     """Outbox rows held back because their time is impossible, with the reason."""
     checked = publish.check_outbox_times(tables.outbox(spark, root))

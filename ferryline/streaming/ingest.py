@@ -1,15 +1,16 @@
 """The ingest job as a stream: subscription envelopes to warehouse rows.
 
-Two sinks are offered. The Parquet file sink commits each micro-batch exactly once
+Three sinks are offered. The Parquet file sink commits each micro-batch exactly once
 through its own metadata log. The batch-folder sink writes every micro-batch to its
 own ``batch_id`` folder inside ``foreachBatch``, so a batch replayed after a crash
 replaces its own output instead of adding to it; it also allows several outputs per
-batch. The load time is taken on the streaming frame, before the sink, so all rows of
+batch. The named-table sink adds every micro-batch to an existing catalog table once. The load time is taken on the streaming frame, before the sink, so all rows of
 a micro-batch share it and a replay keeps it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import times
 from ferryline.operators import ingest as ops
+from ferryline.sources.named_tables import append_batch, named_table
 from ferryline.sources.sinks import write_batch
-from ferryline.streaming.runtime import await_done, with_trigger
+from ferryline.streaming.runtime import await_done, log_batch_counts, with_trigger
 
 BATCH_METRIC = "ingest_batch"
 
@@ -44,7 +46,8 @@ def start_file_sink(rows: DataFrame, table: str, checkpoint: str, trigger: str |
 
 def ingest_to_files(envelopes: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> None:
     """Run the ingest stream into a Parquet table until the input is done (or forever
-    with a processing-time trigger)."""
+    with a processing-time trigger). Each batch's row count is logged."""
+    log_batch_counts(envelopes.sparkSession)
     await_done(start_file_sink(warehouse_stream(envelopes), table, checkpoint, trigger, name="ingest"))
 
 
@@ -66,6 +69,25 @@ def ingest_to_batches(envelopes: DataFrame, table: str, checkpoint: str, trigger
     await_done(start_batch_sink(warehouse_stream(envelopes), table, checkpoint, trigger, after_write))
 
 
+def ingest_to_named_table(envelopes: DataFrame, table: str, checkpoint: str, trigger: str | None = None,
+                          after_write: Callable[[int, int], None] | None = None) -> None:
+    """Append the ingest stream to an existing catalog table by column position, whatever its
+    columns are called. Started again on its checkpoint, it adds no row twice. ``after_write`` gets
+    each batch's id and row count once its rows are in the table."""
+    spark = envelopes.sparkSession
+    target, stream = named_table(spark, table), hashlib.md5(checkpoint.encode()).hexdigest()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = append_batch(batch, target, stream, batch_id)
+        # A micro-batch has a session of its own, with its own list of the table's files.
+        spark.catalog.refreshTable(table)
+        if after_write is not None:
+            after_write(batch_id, rows)
+
+    w = warehouse_stream(envelopes).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    await_done(with_trigger(w, trigger).start())
+
+
 def quarantine_split_stream(envelopes: DataFrame, warehouse: str, quarantine: str, checkpoint: str,
                             trigger: str | None = None) -> None:
     """One streaming query writing usable messages to the warehouse and the rest to a

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -79,3 +80,13 @@ class BatchCountLogger(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         pass
+
+
+_watched: WeakSet[SparkSession] = WeakSet()
+
+
+def log_batch_counts(spark: SparkSession) -> None:
+    """Log the observed row count of every micro-batch of the session's streams from now on."""
+    if spark not in _watched:
+        _watched.add(spark)
+        spark.streams.addListener(BatchCountLogger())

@@ -61,7 +61,7 @@ def test_final_windows_leave_out_messages_beyond_the_watermark(spark, envelopes,
     assert got == {(0, 2), (25, 1), (30, 1)}
 
 
-def test_relay_join_gives_one_match_per_payload(spark, envelopes, tmp_path):
+def test_relay_join_matches_every_record(spark, envelopes, tmp_path):
     log = [(bytearray(b"k"), bytearray(v), "quick-messages", 0, n, START + timedelta(seconds=n), 0)
            for n, v in enumerate([b"null", b"null", b"null", b'{"a":1}', b"lost"])]
     spark.createDataFrame(log, tables.TOPIC_RECORD_SCHEMA).write.parquet(str(tmp_path / "log"))
@@ -72,7 +72,7 @@ def test_relay_join_gives_one_match_per_payload(spark, envelopes, tmp_path):
                                   read_stream(spark, str(tmp_path / "subscription"), tables.ENVELOPE_SCHEMA),
                                   str(tmp_path / "matches"), str(tmp_path / "checkpoint"))
     offsets = sorted(r.offset for r in spark.read.parquet(str(tmp_path / "matches")).collect())
-    assert len(offsets) == 2 and offsets[0] in (0, 1, 2) and offsets[1] == 3
+    assert offsets == [0, 1, 2, 3]
 
 
 def test_loading_nothing_leaves_no_file(spark, envelopes, tmp_path):
