@@ -14,20 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.graph import components
 from ferryline.llm.words import mixed, window_hashes, words_of
-from ferryline.sources.workspace import checkpointed
+from ferryline.sources.workspace import saved
 
 SHINGLE_WORDS = 5
 #: Registers, and how likely two sets of just the wanted similarity may share no band of them.
 REGISTERS, MISSED = 252, 1e-5
 #: Scale of the registers: base, rate, and largest value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-#: Members of a band bucket that are compared in one group; larger buckets are dealt in blocks.
-BLOCK = 256
+#: Documents, and bytes of their texts, that are compared in one group; larger groups are dealt out.
+GROUP_ROWS, GROUP_BYTES = 256, 64 << 20
 #: Standard errors by which an estimate may miss the wanted similarity and still be confirmed.
 MARGIN = 4.5
 
@@ -73,7 +73,7 @@ def _sketcher(band: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, sketches, bands = [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
+            for shingles in shingle_sets(batch.column("text")):
                 values = registers(shingles)
                 counts.append(len(shingles))
                 digests.append(_digest(shingles))
@@ -84,9 +84,10 @@ def _sketcher(band: int):
                 bands.append(keys.view(np.int64))
             flat = np.concatenate(bands) if bands else np.empty(0, dtype=np.int64)
             ends = np.arange(len(bands) + 1, dtype=np.int32) * len(places)
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), batch.column("bytes"),
+                                   pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                                    pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
-                                  names=["doc_id", "n_shingles", "digest", "registers", "bands"])
+                                  names=["doc_id", "text_hash", "bytes", "n_shingles", "digest", "registers", "bands"])
 
     return sketch
 
@@ -113,86 +114,120 @@ def estimated(n_u: np.ndarray, n_v: np.ndarray, larger: np.ndarray, smaller: np.
 
 
 def _links(percent: int):
-    """Confirmed links among the members of one group. Pairs are tried from the most similar
-    estimate down, and only while their members aren't connected yet."""
+    """Confirmed links among the members of one group that aren't connected yet. Pairs are tried from
+    the most similar estimate down. Where a group has visitors, only pairs of a visitor and a
+    resident count."""
     wanted = percent / 100
     least = wanted - MARGIN * math.sqrt(wanted * (1 - wanted) / REGISTERS)
 
     def links(table: pa.Table) -> pa.Table:
-        ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy().astype(float)
+        nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy().astype(float)
         sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
-        sides, lo, hi = table["side"].to_numpy(), table["lo"][0].as_py(), table["hi"][0].as_py()
+        component, visits = table["component"].to_numpy(), table["visits"].to_numpy(zero_copy_only=False)
         pairs = []
-        for i in range(len(ids)):
-            j = np.arange(i + 1, len(ids)) if lo == hi else np.flatnonzero(sides == hi) if sides[i] == lo else ids[:0]
-            j = j[np.minimum(sizes[i], sizes[j]) >= wanted * np.maximum(sizes[i], sizes[j])]
+        for i in np.flatnonzero(visits) if visits.any() else range(len(nodes)):
+            j = np.flatnonzero(~visits) if visits.any() else np.arange(i + 1, len(nodes))
+            j = j[(component[j] != component[i]) & (np.minimum(sizes[i], sizes[j]) >= wanted * np.maximum(sizes[i], sizes[j]))]
             if len(j):
                 larger, smaller = (sketches[i] > sketches[j]).sum(axis=1), (sketches[i] < sketches[j]).sum(axis=1)
                 likely = estimated(np.full(len(j), sizes[i]), sizes[j], larger, smaller)
                 pairs += [(-e, i, k) for e, k in zip(likely, j) if e >= least]
-        root, sets, found = list(range(len(ids))), {}, []
-        texts, digests = table["text"], table["digest"]
+        root, sets, found, texts = {}, {}, [], table["text"]
 
-        def top(k):
-            while root[k] != k:
-                root[k] = k = root[root[k]]
-            return k
+        def top(c):
+            while c in root:
+                c = root[c]
+            return c
 
         def full(k):
             if k not in sets:
-                shingles = next(shingle_sets(pa.array([texts[k].as_py()], pa.string())))
-                sets[k] = shingles if _digest(shingles) == digests[k].as_py() else shingles[:0]
+                sets[k] = next(shingle_sets(pa.array([texts[int(k)].as_py()], pa.string())))
             return sets[k]
 
         for _, i, k in sorted(pairs):
-            if top(i) != top(k):
+            one, other = top(component[i]), top(component[k])
+            if one != other:
                 a, b = full(i), full(k)
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                if shared and 100 * shared >= percent * (len(a) + len(b) - shared):
-                    root[top(i)] = top(k)
-                    found.append((ids[i], ids[k]))
+                if 100 * shared >= percent * (len(a) + len(b) - shared):
+                    root[one] = other
+                    found.append((nodes[i], nodes[k]))
         return pa.table([pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())],
                         names=["a", "b"])
 
     return links
 
 
+def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Component of every set that is linked with another: node and root.
+
+    In each bucket of sets that share a band, one is the hub: the one with the smallest number. A hub
+    and all sets it has met in any bucket form a group, in which all pairs are compared. A large
+    group is dealt out to parts, each with the hub, so that a group costs as many rows as it has
+    members. Only sets that are still apart from the group's largest component then visit all its
+    parts, which leaves no pair of different components untried.
+    """
+    bands = firsts.select("node", F.explode("bands").alias("band"))
+    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    met = saved(bands.join(hubs, "band").select("hub", "node").distinct(), "sketch-groups")
+    parts = F.greatest(F.ceil(F.count("*") / GROUP_ROWS), F.ceil(F.sum("bytes") / GROUP_BYTES)).cast("int")
+    sizes = met.join(firsts.select("node", "bytes"), "node").groupBy("hub").agg(parts.alias("parts"))
+    groups = saved(met.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")), "sized-groups")
+    every, own = F.sequence(F.lit(0), F.col("parts") - 1), F.array("own")
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        details = saved(dealt.select("node").distinct().join(firsts.drop("bands", "bytes"), "node"), "compared-sets")
+        known = (texts.join(details.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+                 .dropDuplicates(["doc_id", "text_hash"]))
+        return saved(dealt.join(details.join(known, ["doc_id", "text_hash"]), "node").groupBy("hub", "part")
+                     .applyInArrow(_links(percent), "a long, b long"), "near-links")
+
+    links = linked(groups.select("hub", "node", F.col("node").alias("component"), F.lit(False).alias("visits"),
+                                 F.explode(F.when(F.col("node") == F.col("hub"), every).otherwise(own)).alias("part")))
+    roots = components(links)
+    placed = (groups.where("parts > 1").join(roots, "node", "left")
+              .withColumn("component", F.coalesce("root", "node")))
+    found = placed.groupBy("hub", "component").count()
+    largest = found.groupBy("hub").agg(F.max(F.struct("count", "component"))["component"].alias("largest"),
+                                       F.count("*").alias("found")).where("found > 1")
+    apart = saved(placed.join(largest, "hub"), "sets-apart")
+    if apart.isEmpty():
+        return roots
+
+    def dealt(rows: DataFrame, where: Column, visits: bool) -> DataFrame:
+        return rows.select("hub", "node", "component", F.lit(visits).alias("visits"), F.explode(where).alias("part"))
+
+    return components(links.union(linked(dealt(apart, own, False).union(dealt(apart.where("component <> largest"), every, True)))))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """Class of every document: doc_id, n_shingles, component_id and kept.
+    """Class of every document: doc_id, text_hash, n_shingles, component_id and kept.
 
     Documents are linked when the similarity (intersection by union) of their shingle sets is
     at least `percent` hundredths. component_id is the smallest doc_id reachable over links,
-    and the document that carries it is kept. Null and empty texts have no shingles and are
-    linked with nothing. A null doc_id is linked with nothing either. Repeated rows come back
-    as often as they came. Other columns are ignored.
+    and the document that carries it is kept. text_hash is xxhash64 of the text; it tells rows
+    with one doc_id and different texts apart, which are linked by their texts alone. Null and
+    empty texts have no shingles and are linked with nothing, and neither is a null doc_id; these
+    are kept. Repeated rows come back as often as they came. Other columns are ignored.
 
     Documents with equal sets fall into one class before anything is compared, so that any
-    number of copies costs one comparison. A bucket of many similar documents is dealt out as
-    pairs of blocks.
+    number of copies costs one comparison.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = checkpointed(texts.mapInArrow(
-        _sketcher(band_size(percent)), "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>"))
-    classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-               .groupBy("digest").agg(F.min("doc_id").alias("least")))
-    firsts = (sketches.join(classes, "digest").where("doc_id = least")
-              .select("doc_id", "n_shingles", "digest", "registers", "bands"))
-    members = firsts.select("doc_id", F.explode("bands").alias("band"))
-    buckets = (members.groupBy("band")
-               .agg(F.count("*").alias("size"), F.min("doc_id").alias("least"),
-                    F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("size > 1")
-               .groupBy("size", "least", "members").agg(F.min("band").alias("band")))
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = (members.join(buckets.select("band", "size"), "band")
-             .withColumn("side", F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-             .select("doc_id", "band", "side", F.least("side", "other").alias("lo"),
-                     F.greatest("side", "other").alias("hi")))
-    links = (dealt.join(firsts.drop("bands"), "doc_id").join(texts, "doc_id")
-             .groupBy("band", "lo", "hi").applyInArrow(_links(percent), "a long, b long"))
-    roots = components(links)
-    classes = (classes.join(roots, F.col("least") == F.col("node"), "left")
-               .select("digest", F.coalesce("root", "least").alias("component")))
-    return (sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                             F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    sketches = saved(
+        texts.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).mapInArrow(
+            _sketcher(band_size(percent)), "doc_id long, text_hash long, bytes long, n_shingles long, digest binary, "
+                                           "registers binary, bands array<long>")
+        .withColumn("node", F.monotonically_increasing_id()), "sketches")
+    classes = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
+                    .agg(F.min("node").alias("node"), F.min("doc_id").alias("least")), "equal-sets")
+    roots = _linked_sets(sketches.join(classes.select("node"), "node", "left_semi").drop("digest"), texts, percent)
+    linked = roots.union(roots.select("root", "root").distinct()).join(classes.select("node", "least"), "node")
+    smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
+    classes = (classes.join(linked.select("node", "root").join(smallest, "root"), "node", "left")
+               .select("digest", F.coalesce("component", "least").alias("component")))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return (sketches.select("doc_id", "text_hash", "n_shingles", "digest").join(classes, "digest", "left")
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -35,7 +35,7 @@ def vocabulary(name: str) -> str:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"))
+    return near_duplicates(read_table(spark, sf_dir, "documents")).drop("text_hash")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
