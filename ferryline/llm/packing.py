@@ -8,10 +8,14 @@ leave open is merged at the end.
 from __future__ import annotations
 
 import os
-import struct
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,45 +33,82 @@ _PIECE_SQL = ("doc_id long, start long, length long, ids binary, doc_tokens long
               "offset long, task long")
 
 
+#: Where the vocabulary's own rule cuts a text: shortened verbs, runs of letters, single digits, and
+#: runs of other marks.
+_PIECES = regex.compile(r"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+
+#: Characters outside the blocks that no version of Unicode has changed for long, and the one letter
+#: that turns into two in lower case. What they are may differ from one library to another.
+_UNSETTLED = re.compile("[^\\0-\u012F\u0131-\u052F\u1E00-\u1EFF\u2010-\u205E\u3041-\u3094\u4E00-\u9FA5\uAC00-\uD7A3]")
+
+
 class TokenIds:
     """Token ids of UTF-8 texts, as little-endian 32-bit numbers.
 
-    Meant for vocabularies that ignore case, whose tokens never span white space, and which part a
-    letter from a full stop or comma. So each distinct word is encoded once, without its mark.
+    Meant for vocabularies that compose and lower-case letters, drop white space and mark the last
+    token of each piece. Each distinct word is cut into pieces once, and each distinct piece encoded
+    once. Words that composing would change, and texts with one of the vocabulary's special strings,
+    are left whole to the tokenizer.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, words: list[bytes]) -> None:
-        for k in range(0, len(words), 10_000):
-            part = words[k:k + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    [w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                ids = found.ids
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-
-    def learn(self, words: set[bytes]) -> None:
+        from tokenizers.normalizers import Lowercase
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+        self.whole, self.single = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        special = [re.escape(token.content.encode()) for token in self.whole.get_added_tokens_decoder().values()]
+        # Python takes the control characters 28 to 31 for white space, the vocabulary doesn't.
+        self.is_odd = re.compile(b"|".join([b"[\x1c-\x1f]", *special])).search
+        self.single.encode_special_tokens = True
+        self.single.normalizer = Lowercase()
+        self.single.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.whole.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_last[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def encode_whole(self, text: str, special: bool) -> bytes:
+        self.whole.encode_special_tokens = not special
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def encode_pieces(self, pieces: list[str]) -> None:
+        for k in range(0, len(pieces), 20_000):
+            part = pieces[k:k + 20_000]
+            ids = np.array(self.single.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+
+    def learn(self, words: set[str]) -> None:
         new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, words
-        marked = {w for w in new if w[-1:] in (b".", b",") and w[:-1].decode("utf-8", "replace")[-1:].isalpha()}
-        stems = {w[:-1] for w in marked} | (new - marked) | {b".", b","}
-        self.encode(list(stems.difference(self.known)))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        text = " ".join(new)
+        changed: set[str] = set()
+        if _UNSETTLED.search(text) or not unicodedata.is_normalized("NFC", text):
+            changed = {w for w in new if _UNSETTLED.search(w) or not unicodedata.is_normalized("NFC", w)}
+        cut = {w: _PIECES.findall(w) for w in new if not w.isalpha() and w not in changed}
+        self.encode_pieces(list((new - cut.keys() - changed).union(*cut.values()).difference(self.known)))
+        self.known.update((w, b"".join(map(self.known.__getitem__, pieces))) for w, pieces in cut.items())
+        self.known.update((w, self.encode_whole(w, special=False)) for w in changed)
 
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         for k in range(0, len(texts), 256):
-            split = [t.lower().split() for t in texts[k:k + 256]]
-            self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            part = texts[k:k + 256]
+            split = [None if self.is_odd(t) else t.lower().decode("utf-8", "replace").split() for t in part]
+            self.learn(set().union(*filter(None, split)))
+            for text, words in zip(part, split):
+                if words is None:
+                    yield self.encode_whole(text.decode("utf-8", "replace"), special=True)
+                else:
+                    yield b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """The encoder of a vocabulary file; a Python worker keeps it, and the words it knows, for its next task."""
+    return TokenIds(path)
 
 
 class Sequences:
@@ -114,7 +155,7 @@ def _pack(tokenizer: str, end_id: int, size: int):
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, ids = TaskContext.get().partitionId(), TokenIds(tokenizer)
+        task, ids = TaskContext.get().partitionId(), token_ids(tokenizer)
         sequences = Sequences(size, OPEN, task << 32)
         for whole in batches:
             for k in range(0, len(whole), 1000):
