@@ -36,9 +36,11 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each class of near copies, which are alike to 80 % or more: the one
-    with the smallest doc_id."""
-    copies = near_duplicates(docs, percent=80).where("NOT kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    with the smallest doc_id. Documents without a text or doc_id stay, and of documents that share a
+    doc_id only the copies go."""
+    copies = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("_id"), "text_hash")
+    same = (docs["doc_id"] == copies["_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
