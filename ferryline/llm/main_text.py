@@ -1,8 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-The pages of a host are parsed into trees and aligned with one of them by simple tree matching.
-Text that stays the same at its place is template. What varies is content, if it stands in the
-page's main region and not in a menu, notice, advert or the like.
+For each host a wrapper is learned from a bounded sample of its pages. They are parsed into trees
+and aligned with one of them by simple tree matching. Text that stays the same at its place is
+template, and the element that holds most of what varies is the content slot. Every page of the host
+is then aligned with the wrapper. Its text is what stands in the slot, without template at the slot's
+ends and without menus, notices, adverts and the like.
 """
 
 from __future__ import annotations
@@ -12,18 +14,23 @@ from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pages aligned together. A host with more is dealt out to several groups.
-GROUP_PAGES = 400
-#: A text is template if this share of a group's pages, and at least so many, have it in one place.
+from ferryline.sources.workspace import saved
+
+#: Pages that a host's wrapper is learned from: those whose hashes come first.
+SAMPLE_PAGES = 60
+#: Pages, and bytes of them, that one task takes of a host at a time. They don't change any result.
+GROUP_PAGES, GROUP_BYTES = 400, 64 << 20
+#: A text is template if this share of the sample's pages, and at least so many, have it in one place.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 5
 #: Elements inside one another up to which a page's tree is kept; the text of deeper ones hangs there.
 DEPTH = 200
-#: Up to so many hosts with several groups are sent to all tasks; more are joined by a shuffle.
-SENT_HOSTS = 100_000
 
+# Elements that are no asides, whatever their class says.
+_CONTENT_TAGS = frozenset("html body main article".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold an article's text.
 _ASIDE_TAGS = frozenset("head nav footer aside form script style noscript template iframe object svg button select "
                         "textarea dialog menu".split())
@@ -43,12 +50,14 @@ _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 
 class Node:
     """An element with its children, or a block of text (tag '#text'). `fixed` are the children that
-    hold a text which the pages have in common; only these are aligned."""
+    hold a text which the pages have in common; only these are aligned. `path` names the elements
+    around it by tag and class, without numbers; `heading` says that a text stands in a heading."""
 
-    __slots__ = ("tag", "aside", "children", "text", "form", "fixed")
+    __slots__ = ("tag", "aside", "children", "text", "form", "fixed", "path", "heading")
 
-    def __init__(self, tag: str, aside: bool = False, text: str = ""):
-        self.tag, self.aside, self.text, self.children, self.form, self.fixed = tag, aside, text, [], "", []
+    def __init__(self, tag: str, aside: bool = False, text: str = "", path: str = "", heading: bool = False):
+        self.tag, self.aside, self.text, self.path, self.heading = tag, aside, text, path, heading
+        self.children, self.form, self.fixed = [], "", []
 
     def blocks(self, asides: bool = False):
         """Text blocks in page order."""
@@ -65,6 +74,8 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open, self.line = [Node("#page")], []
         self.counts = Counter()
+        #: For each open element, the inline elements open in it that have no node of their own.
+        self.inline = [Counter()]
 
     def add(self, node: Node):
         if len(self.open) > DEPTH:
@@ -73,13 +84,14 @@ class _Builder(HTMLParser):
             self.open[min(len(self.open), DEPTH) - 1].children.append(node)
 
     def close_last(self):
+        self.inline.pop()
         self.counts[self.open.pop().tag] -= 1
 
     def end_line(self):
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            self.add(Node("#text", text=text))
+            self.add(Node("#text", text=text, heading=any(self.counts[h] for h in _HEADINGS)))
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID_TAGS:
@@ -88,21 +100,30 @@ class _Builder(HTMLParser):
                 self.end_line()
             return
         words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split("[^a-z0-9]+", v.lower())}
-        aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
+        aside = tag not in _CONTENT_TAGS and (tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words))
         if tag in _INLINE_TAGS and not aside:
+            self.inline[-1][tag] += 1
             return
         self.end_line()
-        if not self.counts["article"]:
+        if not self.counts["article"] and tag not in _CONTENT_TAGS:
             aside |= tag == "header" or "header" in words
         while self.open[-1].tag in _ENDS.get(tag, {"p"} if tag not in _INLINE_TAGS else ()):
             self.close_last()
-        node = Node(tag, aside)
+        if tag == "main" or tag == "article" and words.isdisjoint(("comment", "reply")):
+            for outer in self.open:
+                # What holds the article is no aside, but for elements that never do.
+                outer.aside &= outer.tag in _ASIDE_TAGS and outer.tag != "form"
+        label = " ".join([tag, *sorted(w for w in words if not any(c.isdigit() for c in w))])
+        node = Node(tag, aside, path=f"{self.open[-1].path}>{label}" if len(self.open) < DEPTH else "")
         self.add(node)
         self.open.append(node)
+        self.inline.append(Counter())
         self.counts[tag] += 1
 
     def handle_endtag(self, tag):
-        if self.counts[tag]:
+        if self.inline[-1][tag]:
+            self.inline[-1][tag] -= 1
+        elif self.counts[tag]:
             self.end_line()
             while self.open[-1].tag != tag:
                 self.close_last()
@@ -121,21 +142,40 @@ def parsed(html: str) -> Node:
 
 
 class Wrapper:
-    """What the pages of one group have in common."""
+    """What the pages of one host have in common: a page as model, the texts that most pages share,
+    which of the model's text blocks are template, and the path of the content slot."""
 
-    def __init__(self, pages: list[Node]):
-        different = {tuple(b.text for b in p.blocks(asides=True)): p for p in pages}
-        count = Counter(text for texts in different for text in set(texts))
-        least = max(CONSTANT_PAGES, CONSTANT_SHARE * len(different))
-        self.common = {text for text, n in count.items() if n >= least}
+    def __init__(self, model: str, common: list[str], template: list[int], slot: str):
+        self.html, self.common, self.places, self.slot = model, set(common), template, slot
         self.matches: dict[tuple[str, str], tuple[int, list[tuple[int, int]]]] = {}
         self.template: set[int] = set()
         if self.common:
-            for page in different.values():
-                self.set_forms(page)
-            self.model = max(different.values(), key=lambda p: sum(b.text in self.common for b in p.blocks(True)))
-            places = Counter(id(own) for p in different.values() for own, _ in self.aligned(self.model, p))
-            self.template = {place for place, n in places.items() if n >= least}
+            self.model = parsed(model)
+            self.set_forms(self.model)
+            blocks = list(self.model.blocks(asides=True))
+            self.template = {id(blocks[k]) for k in template}
+
+    @classmethod
+    def learned(cls, pages: list[str]) -> "Wrapper":
+        """The wrapper of a sample of pages, in whatever order they come."""
+        trees = {html: parsed(html) for html in sorted(set(pages))}
+        different = {tuple(b.text for b in p.blocks(asides=True)): html for html, p in trees.items()}
+        count = Counter(text for texts in different for text in set(texts))
+        least = max(CONSTANT_PAGES, CONSTANT_SHARE * len(different))
+        common = {text for text, n in count.items() if n >= least}
+        model = max(different, key=lambda texts: (sum(t in common for t in texts), -len(texts), texts), default=())
+        wrapper = cls(different.get(model, ""), sorted(common), [], "")
+        if common:
+            for html in different.values():
+                wrapper.set_forms(trees[html])
+            places = Counter(id(own) for html in different.values() for own, _ in wrapper.aligned(wrapper.model, trees[html]))
+            wrapper.places = [k for k, b in enumerate(wrapper.model.blocks(asides=True)) if places[id(b)] >= least]
+            wrapper = cls(wrapper.html, sorted(common), wrapper.places, "")
+        slots = Counter(own_region(trees[html], wrapper.constant(trees[html])).path for html in different.values())
+        if slots:
+            slot, n = min(slots.items(), key=lambda item: (-item[1], item[0]))
+            wrapper.slot = slot if 2 * n > len(different) and n >= CONSTANT_PAGES else ""
+        return wrapper
 
     def set_forms(self, node: Node) -> str:
         """A node's form: its common texts and the elements around them; empty without such texts."""
@@ -200,25 +240,62 @@ def _regions(node: Node, tags: tuple[str, ...]):
                 yield from _regions(child, tags)
 
 
-def main_blocks(page: Node, constant: set[int]) -> list[str]:
-    """The varying blocks of the main region: the longest article, else the main element, else the
-    innermost element with most of the varying text. A region that is all template stays whole."""
-    size = lambda n: sum(len(b.text) for b in n.blocks() if id(b) not in constant)
-    region = max(_regions(page, ("article",)), key=size, default=None) or max(_regions(page, ("main",)), key=size, default=None)
-    if region is None:
-        region, inner = page, page
-        while inner is not None:
-            region = inner
-            inner = next((c for c in region.children if c.children and not c.aside and 2 * size(c) > size(page)), None)
+def _varying(node: Node, constant: set[int]) -> int:
+    return sum(len(b.text) for b in node.blocks() if id(b) not in constant)
+
+
+def own_region(page: Node, constant: set[int]) -> Node:
+    """The element that seems to hold a page's content: the article with the most varying text, else
+    such a main element, else the innermost element with most of the varying text."""
+    for tag in ("article", "main"):
+        if found := list(_regions(page, (tag,))):
+            region = max(found, key=lambda n: _varying(n, constant))
+            if _varying(region, constant) or not _varying(page, constant):
+                return region
+    whole, region, inner = _varying(page, constant), page, page
+    while inner is not None:
+        region = inner
+        # An element with one block is a paragraph, unless there is hardly any text beside it.
+        inner = next((c for c in region.children if c.children and _varying(c, constant) * 2 > whole
+                      and (len(list(c.blocks())) > 1 or _varying(c, constant) * 10 > whole * 9)), None)
+    return region
+
+
+def _with_path(node: Node, path: str):
+    if not node.aside and path.startswith(node.path):
+        if node.path == path:
+            yield node
+        for child in node.children:
+            if child.tag != "#text":
+                yield from _with_path(child, path)
+
+
+def main_blocks(page: Node, wrapper: Wrapper) -> list[str]:
+    """The text blocks of a page's content slot. Template at its start and end goes, but for headings;
+    what stands between content stays. A slot that is all template stays whole."""
+    constant = wrapper.constant(page)
+    slots = list(_with_path(page, wrapper.slot)) if wrapper.slot else []
+    region = max(slots, key=lambda n: _varying(n, constant), default=None)
+    if region is None or not _varying(region, constant):
+        region = own_region(page, constant)
     blocks = list(region.blocks())
-    return [b.text for b in blocks if id(b) not in constant] or [b.text for b in blocks]
+    own = [k for k, b in enumerate(blocks) if id(b) not in constant or b.heading]
+    if any(id(b) not in constant for b in blocks):
+        blocks = blocks[own[0]:own[-1] + 1]
+    return [b.text for b in blocks]
+
+
+def _learn(table: pa.Table) -> pa.Table:
+    wrapper = Wrapper.learned([h or "" for h in table["html"].to_pylist()])
+    return pa.table([table["host"][:1], pa.array([wrapper.html]), pa.array([sorted(wrapper.common)], pa.list_(pa.string())),
+                     pa.array([wrapper.places], pa.list_(pa.int32())), pa.array([wrapper.slot])],
+                    names=["host", "model", "common", "template", "slot"])
 
 
-def _extract(table: pa.Table) -> pa.Table:
-    pages = [parsed(h or "") for h in table["html"].to_pylist()]
-    wrapper = Wrapper(pages)
-    texts = ["\n\n".join(main_blocks(p, wrapper.constant(p))) for p in pages]
-    return pa.table([table["page_id"], table["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+def _extract(pages: pa.Table, wrappers: pa.Table) -> pa.Table:
+    wrapper = Wrapper(*(wrappers[c][0].as_py() for c in ("model", "common", "template", "slot"))) if len(pages) else None
+    texts = ["\n\n".join(main_blocks(parsed(h or ""), wrapper)) for h in pages["html"].to_pylist()]
+    return pa.table([pages["page_id"], pages["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -227,13 +304,22 @@ def main_texts(pages: DataFrame) -> DataFrame:
     A block of text is one line with single spaces, and blocks are joined by an empty line. A null
     or empty html, and one without content, gives an empty text. Pages without a host in their url
     are taken as pages of one host. Repeated rows come back as often as they came. Other columns
-    are ignored.
+    are ignored. A host's wrapper depends on its pages alone, not on how they are dealt to tasks.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
-                        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://([^/:?#]+)", 1)).alias("host"))
-    large = (rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where("groups > 1"))
-    if large.count() <= SENT_HOSTS:
-        large = F.broadcast(large)
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    return (rows.join(large, "host", "left").withColumn("part", part).groupBy("host", "part")
+                        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://([^/:?#]+)", 1)).alias("host"),
+                        F.xxhash64("page_id", "url").alias("place"))
+    first = Window.partitionBy("host").orderBy("place")
+    sampled = (rows.select("host", "place").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_PAGES)
+               .select("host", "place"))
+    wrappers = saved(rows.join(sampled, ["host", "place"]).select("host", "place", "html").dropDuplicates(["host", "place"])
+                     .groupBy("host").applyInArrow(_learn, "host string, model string, common array<string>, template array<int>, slot string"),
+                     "wrappers")
+    size = F.greatest(F.ceil(F.count("*") / GROUP_PAGES), F.ceil(F.sum(F.octet_length("html")) / GROUP_BYTES), F.lit(1))
+    groups = saved(rows.groupBy("host").agg(size.cast("int").alias("groups")), "host-sizes")
+    dealt = (rows.withColumn("chance", F.rand(3)).join(groups, "host")
+             .select("host", "page_id", "url", "html", F.expr("cast(floor(chance * groups) as int)").alias("part")))
+    models = (wrappers.join(groups.toDF("host", "parts"), "host")
+              .select("host", "model", "common", "template", "slot", F.expr("explode(sequence(0, parts - 1))").alias("part")))
+    return (dealt.groupBy("host", "part").cogroup(models.groupBy("host", "part"))
             .applyInArrow(_extract, "page_id long, url string, text string"))
