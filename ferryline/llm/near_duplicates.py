@@ -28,6 +28,8 @@ REGISTERS, MISSED = 252, 1e-5
 BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Documents, and bytes of their texts, that are compared in one group; larger groups are dealt out.
 GROUP_ROWS, GROUP_BYTES = 256, 64 << 20
+#: Up to so many ids are sent to all tasks to look up sketches and texts; for more, these are shuffled.
+SENT_ROWS = 1_000_000
 #: Standard errors by which an estimate may miss the wanted similarity and still be confirmed.
 MARGIN = 4.5
 
@@ -158,6 +160,10 @@ def _links(percent: int):
     return links
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Component of every set that is linked with another: node and root.
 
@@ -177,7 +183,7 @@ def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 
     def linked(dealt: DataFrame) -> DataFrame:
         details = saved(dealt.select("node").distinct().join(firsts.drop("bands", "bytes"), "node"), "compared-sets")
-        known = (texts.join(details.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+        known = (texts.join(_sent(details.select("doc_id", "text_hash")), ["doc_id", "text_hash"], "left_semi")
                  .dropDuplicates(["doc_id", "text_hash"]))
         return saved(dealt.join(details.join(known, ["doc_id", "text_hash"]), "node").groupBy("hub", "part")
                      .applyInArrow(_links(percent), "a long, b long"), "near-links")
@@ -222,7 +228,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()), "sketches")
     classes = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
                     .agg(F.min("node").alias("node"), F.min("doc_id").alias("least")), "equal-sets")
-    roots = _linked_sets(sketches.join(classes.select("node"), "node", "left_semi").drop("digest"), texts, percent)
+    roots = _linked_sets(sketches.join(_sent(classes.select("node")), "node", "left_semi").drop("digest"), texts, percent)
     linked = roots.union(roots.select("root", "root").distinct()).join(classes.select("node", "least"), "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
     classes = (classes.join(linked.select("node", "root").join(smallest, "root"), "node", "left")
