@@ -25,7 +25,8 @@ from ferryline.operators import consumers
 from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import publish as publish_ops
 from ferryline.sources import sinks, tables
-from ferryline.sources.workspace import folder_bytes, path_exists
+from ferryline.sources.named_tables import append_once
+from ferryline.sources.workspace import folder_bytes, path_exists, saved
 
 log = logging.getLogger("ferryline")
 
@@ -64,14 +65,15 @@ def ingest(envelopes: DataFrame, table: str, *, load_time: datetime | str | None
 
 
 def ingest_with_quarantine(envelopes: DataFrame, table: str, quarantine: str, *,
-                           load_time: datetime | str | None = None) -> tuple[int, int]:
-    """Load usable messages and divert the rest, with a reason, to a quarantine table."""
+                           load_time: datetime | str | None = None, run: str | None = None) -> tuple[int, int]:
+    """Load usable messages and divert the rest, with a reason, to a quarantine table. After a
+    failure, a repeat under the same name ``run`` doubles no row in either table."""
     classified = ingest_ops.classify_payloads(envelopes)
     bad = ingest_ops.quarantined(classified)
     good = classified.where(F.col("reason").isNull())
     loaded = ingest_ops.to_warehouse_rows(good, ingest_ops.load_time(load_time))
-    return (sinks.append_by_position(loaded, table, ingest_ops.WAREHOUSE_COLUMNS),
-            sinks.append(bad, quarantine))
+    return (append_once(sinks.by_position(loaded, ingest_ops.WAREHOUSE_COLUMNS), table, run),
+            append_once(bad, quarantine, run))
 
 
 def merge_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str) -> int:
@@ -86,14 +88,22 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str) -
 
 def curate(spark: SparkSession, envelopes: DataFrame, messages: str, quarantine: str) -> tuple[int, int]:
     """Merge envelopes into a table of event messages, one row per message id, and set those
-    without a valid event id aside; returns the rows added to each. A rerun adds none.
-    ``curated_events`` of the messages is the table for analysts."""
+    without a valid event id aside; returns the rows added to each. A rerun adds none."""
     found = ingest_ops.event_messages(envelopes)
     good = found.where("valid").select("messageId", "publishTime", "eventId", "name")
     bad = found.where("NOT valid").select("messageId", "publishTime", "recordData")
     return merge_new_keys(spark, good, messages, "messageId"), merge_new_keys(spark, bad, quarantine, "messageId")
 
 
+def curate_events(spark: SparkSession, envelopes: DataFrame, folder: str, events: DataFrame | None = None) -> DataFrame:
+    """Merge envelopes into the table that analysts read, one typed row per event, and return its new
+    version. ``events`` is the version before; the messages behind it and the quarantine lie in
+    ``folder``. Merging the same envelopes again changes nothing."""
+    curate(spark, envelopes, f"{folder}/messages", f"{folder}/quarantine")
+    arrived = ingest_ops.event_messages(envelopes).where("valid")
+    return saved(ingest_ops.merged_events(events, spark.read.parquet(f"{folder}/messages"), arrived), "curated_events")
+
+
 def consume(log_records: DataFrame, commits: str, group_id: str, table: str) -> int:
     """Append what a consumer group has not read yet to a table, then commit its new positions.
 
@@ -112,14 +122,17 @@ def consume(log_records: DataFrame, commits: str, group_id: str, table: str) ->
 
 
 def publish_checked_outbox(outbox: DataFrame, sink: str, quarantine: str, *, fmt: str = "parquet",
-                           options: dict[str, str] | None = None) -> tuple[int, int]:
+                           options: dict[str, str] | None = None, run: str | None = None) -> tuple[int, int]:
     """Hold back outbox rows with impossible times in a quarantine table, with the
-    reason, and publish only the rows that pass."""
+    reason, and publish only the rows that pass. After a failure, a repeat under the same name
+    ``run`` doubles no row; brokers may get a record again, with the same key and event id."""
     checked = publish_ops.check_outbox_times(outbox)
-    held = sinks.append(checked.where(F.col("reason").isNotNull())
-                        .select("outbox_id", "id_time", "created_at", "reason"), quarantine)
+    held = append_once(checked.where(F.col("reason").isNotNull())
+                       .select("outbox_id", "id_time", "created_at", "reason"), quarantine, run)
     passing = checked.where(F.col("reason").isNull()).select(*outbox.columns)
     records = publish_ops.publish_outbox(passing).select("key", "value", "topic")
+    if fmt == "parquet" and not options:
+        return append_once(sinks.topic_record_frame(records), sink, run), held
     return sinks.write_topic(records, sink, fmt=fmt, options=options), held
 
 
@@ -132,10 +145,10 @@ def republish_missing(outbox: DataFrame, headers: DataFrame, routes: DataFrame,
     return sinks.write_topic(records.withColumn("headers", F.array(header)), sink, fmt=fmt, options=options)
 
 
-def write_review(rows: DataFrame, table: str, failing: F.Column | None = None) -> int:
+def write_review(rows: DataFrame, table: str, failing: F.Column | None = None, run: str | None = None) -> int:
     """Append the rows that need a person's attention (all rows when ``failing`` is
-    None) to a review table."""
-    return sinks.append(rows if failing is None else rows.where(failing), table)
+    None) to a review table, once for each name ``run``."""
+    return append_once(rows if failing is None else rows.where(failing), table, run)
 
 
 def backfill_unloaded(unloaded: DataFrame, table: str, *, load_time: datetime | str | None = None) -> int:

@@ -179,6 +179,16 @@ def curated_events(messages: DataFrame) -> DataFrame:
                     "_m.publish_time", "messages"))
 
 
+def merged_events(events: DataFrame | None, messages: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The table of ``curated_events`` after new messages. Events that ``arrived`` has messages of are
+    worked out again from all of their messages, and every other event stays as it is."""
+    if events is None:
+        return curated_events(messages)
+    changed = arrived.select("eventId").distinct()
+    return (events.join(changed, "eventId", "left_anti")
+            .unionByName(curated_events(messages.join(changed, "eventId", "left_semi"))))
+
+
 def event_date(name: Column) -> Column:
     """UTC date of a message's event time, from its name."""
     return times.utc_date(event_time_from_name(name))

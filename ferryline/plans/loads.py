@@ -82,10 +82,13 @@ def idempotent_load(spark: SparkSession, root: str) -> DataFrame:
 
 def curated_messages(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per published event: wrapped payloads recovered, repeats merged, messages
-    without a valid event id in quarantine."""
-    run = new_run_folder(spark, "curated_messages")
-    jobs.curate(spark, tables.envelopes(spark, root), f"{run}/messages", f"{run}/quarantine")
-    return ingest_ops.curated_events(spark.read.parquet(f"{run}/messages"))
+    without a valid event id in quarantine. The envelopes arrive in two loads, of which the second
+    is merged into the table of the first by event."""
+    run, first = new_run_folder(spark, "curated_messages"), F.pmod(F.xxhash64("messageId"), F.lit(2)) == 0
+    events = None
+    for part in (first, ~first):
+        events = jobs.curate_events(spark, tables.envelopes(spark, root).where(part), run, events)
+    return events
 
 
 def warehouse_append_halves(spark: SparkSession, root: str, split: str = "2026-03-09T00:00:00Z") -> DataFrame:

@@ -9,7 +9,7 @@ from ferryline import jobs
 from ferryline.operators import publish
 from ferryline.sources import sinks, tables
 from ferryline.sources.routes import load_routes
-from ferryline.sources.workspace import new_run_folder
+from ferryline.sources.workspace import new_run_folder, written
 
 
 def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -37,9 +37,12 @@ def publish_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outbox_time_check(spark: SparkSession, root: str) -> DataFrame:
-    """Outbox rows held back because their time is impossible, with the reason."""
-    checked = publish.check_outbox_times(tables.outbox(spark, root))
-    return checked.where(F.col("reason").isNotNull()).select("outbox_id", "id_time", "created_at", "reason")
+    """Publish the outbox rows that pass the check of their times. Returned are the others, as
+    written to a quarantine table with the reason."""
+    run, rows = new_run_folder(spark, "outbox_time_check"), tables.outbox(spark, root)
+    jobs.publish_checked_outbox(rows, f"{run}/topic", f"{run}/quarantine")
+    columns = ["outbox_id", "id_time", "created_at", "reason"]
+    return written(spark, f"{run}/quarantine", publish.check_outbox_times(rows).select(*columns).schema)
 
 
 def outbox_unrouted(spark: SparkSession, root: str) -> DataFrame:

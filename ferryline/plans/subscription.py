@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline import jobs
 from ferryline.functions import times
 from ferryline.operators import ingest
 from ferryline.sources import tables
+from ferryline.sources.workspace import new_run_folder, written
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -21,8 +23,11 @@ def payload_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_undecodable(spark: SparkSession, root: str) -> DataFrame:
-    """Envelopes that carry no usable message, with the reason."""
-    return ingest.quarantined(ingest.classify_payloads(tables.envelopes(spark, root)))
+    """Load the envelopes: usable messages go to a warehouse table, and the rest, which is returned
+    with the reason, to a quarantine table."""
+    run, envelopes = new_run_folder(spark, "quarantine_undecodable"), tables.envelopes(spark, root)
+    jobs.ingest_with_quarantine(envelopes, f"{run}/warehouse", f"{run}/quarantine")
+    return written(spark, f"{run}/quarantine", ingest.quarantined(ingest.classify_payloads(envelopes)).schema)
 
 
 def unwrap_relay_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +46,11 @@ def message_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded messages whose fields break the published format."""
-    return ingest.message_format_checks(ingest.decode_payloads(tables.envelopes(spark, root)))
+    """Decoded messages whose fields break the published format, as written to a review table."""
+    failing = ingest.message_format_checks(ingest.decode_payloads(tables.envelopes(spark, root)))
+    review = new_run_folder(spark, "message_review")
+    jobs.write_review(failing, review)
+    return written(spark, review, failing.schema)
 
 
 def dedupe_redelivered(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Appending micro-batches to an existing catalog table, each exactly once.
+"""Appending to a table's files, each micro-batch or run of a job exactly once.
 
 A micro-batch is first written to a hidden folder inside the table's own location. Once it is
 whole, its files are moved into the table, one atomic rename each. A replayed micro-batch finds
@@ -72,3 +72,13 @@ def append_batch(batch: DataFrame, table: NamedTable, stream: str, batch_id: int
             raise OSError(f"could not move {attempt}/{name} into {table.name}")
     log.info("batch %d: appended %d rows to table %s", batch_id, rows, table.name)
     return rows
+
+
+def append_once(rows: DataFrame, folder: str, run: str | None = None) -> int:
+    """Append rows to a table folder once for each name of a run; returns the rows.
+
+    A job that adds to several tables calls this for each. If it fails between them, starting it
+    again under the same name adds only what is missing. Without a name every call adds its rows.
+    """
+    table = NamedTable(folder, folder.rstrip("/"), "parquet", rows.schema)
+    return append_batch(rows, table, run or uuid.uuid4().hex, 0)

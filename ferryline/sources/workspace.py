@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +40,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a table folder; none if no row was ever written to it."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Size of all files under a folder."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
