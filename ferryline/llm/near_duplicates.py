@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.llm.graph import components
+from ferryline.llm.keyfilter import likely_among, with_likely_partner
 from ferryline.llm.words import mixed, window_hashes, words_of
 from ferryline.sources.workspace import saved
 
@@ -158,7 +159,24 @@ def _links(percent: int):
     return links
 
 
-def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _shared_bands(sketches: DataFrame) -> DataFrame:
+    """The bands of each set that other documents may have too. Most occur only once, and go here."""
+    bands = sketches.select(F.explode("bands").alias("band")).groupBy("band").count()
+    likely = likely_among(bands.where("count > 1").select("band"))
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands").flatten()
+            found = np.flatnonzero(likely(bands.to_numpy()))
+            rows = pa.array(np.repeat(np.arange(len(batch)), batch.column("bands").value_lengths())[found])
+            yield pa.record_batch([*(batch.column(c).take(rows) for c in ("node", "text_hash", "bytes")), bands.take(pa.array(found))],
+                                  names=["node", "text_hash", "bytes", "band"])
+
+    return (sketches.select("node", "text_hash", "bytes", "bands")
+            .mapInArrow(shared, "node long, text_hash long, bytes long, band long"))
+
+
+def _linked_sets(sketches: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Component of every set that is linked with another: node and root.
 
     In each bucket of sets that share a band, one is the hub: the one with the smallest number. A hub
@@ -167,22 +185,23 @@ def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     members. Only sets that are still apart from the group's largest component then visit all its
     parts, which leaves no pair of different components untried.
     """
-    bands = firsts.select("node", F.explode("bands").alias("band"))
+    bands = saved(_shared_bands(sketches).join(classes.select("node"), "node", "left_semi"), "shared-bands")
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    met = saved(bands.join(hubs, "band").select("hub", "node").distinct(), "sketch-groups")
+    met = saved(bands.join(hubs, "band").select("hub", "node", "text_hash", "bytes").distinct(), "sketch-groups")
     parts = F.greatest(F.ceil(F.count("*") / GROUP_ROWS), F.ceil(F.sum("bytes") / GROUP_BYTES)).cast("int")
-    sizes = met.join(firsts.select("node", "bytes"), "node").groupBy("hub").agg(parts.alias("parts"))
-    groups = saved(met.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")), "sized-groups")
+    sizes = met.groupBy("hub").agg(parts.alias("parts"))
+    groups = saved(met.drop("bytes").join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")),
+                   "sized-groups")
     every, own = F.sequence(F.lit(0), F.col("parts") - 1), F.array("own")
 
     def linked(dealt: DataFrame) -> DataFrame:
-        details = saved(dealt.select("node").distinct().join(firsts.drop("bands", "bytes"), "node"), "compared-sets")
-        known = (texts.join(details.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
-                 .dropDuplicates(["doc_id", "text_hash"]))
-        return saved(dealt.join(details.join(known, ["doc_id", "text_hash"]), "node").groupBy("hub", "part")
+        likely = likely_among(dealt.select("text_hash"))
+        details = with_likely_partner(sketches.drop("bands", "bytes", "digest"), "text_hash", likely)
+        known = with_likely_partner(texts, "text_hash", likely).dropDuplicates(["doc_id", "text_hash"])
+        return saved(dealt.drop("text_hash").join(details, "node").join(known, ["doc_id", "text_hash"]).groupBy("hub", "part")
                      .applyInArrow(_links(percent), "a long, b long"), "near-links")
 
-    links = linked(groups.select("hub", "node", F.col("node").alias("component"), F.lit(False).alias("visits"),
+    links = linked(groups.select("hub", "node", "text_hash", F.col("node").alias("component"), F.lit(False).alias("visits"),
                                  F.explode(F.when(F.col("node") == F.col("hub"), every).otherwise(own)).alias("part")))
     roots = components(links)
     placed = (groups.where("parts > 1").join(roots, "node", "left")
@@ -195,7 +214,7 @@ def _linked_sets(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame
         return roots
 
     def dealt(rows: DataFrame, where: Column, visits: bool) -> DataFrame:
-        return rows.select("hub", "node", "component", F.lit(visits).alias("visits"), F.explode(where).alias("part"))
+        return rows.select("hub", "node", "text_hash", "component", F.lit(visits).alias("visits"), F.explode(where).alias("part"))
 
     return components(links.union(linked(dealt(apart, own, False).union(dealt(apart.where("component <> largest"), every, True)))))
 
@@ -220,9 +239,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
             _sketcher(band_size(percent)), "doc_id long, text_hash long, bytes long, n_shingles long, digest binary, "
                                            "registers binary, bands array<long>")
         .withColumn("node", F.monotonically_increasing_id()), "sketches")
-    classes = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
+    comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    classes = saved(comparable.groupBy("digest")
                     .agg(F.min("node").alias("node"), F.min("doc_id").alias("least")), "equal-sets")
-    roots = _linked_sets(sketches.join(classes.select("node"), "node", "left_semi").drop("digest"), texts, percent)
+    roots = _linked_sets(comparable, classes, texts, percent)
     linked = roots.union(roots.select("root", "root").distinct()).join(classes.select("node", "least"), "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
     classes = (classes.join(linked.select("node", "root").join(smallest, "root"), "node", "left")
