@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ferryline.llm.words import LETTERS_AND_DIGITS, window_hashes, words_of
 
-#: Words in a seed, and in the shortest item that is searched.
-SEED_WORDS, ITEM_WORDS = 2, 4
+#: Words in a seed, and in the shortest item whose edited copies count. Shorter ones must be exact.
+SEED_WORDS, EDITED_WORDS = 2, 4
 #: Seeds that a passage must share with an item, if the item is long enough to promise as many.
 SHARED_SEEDS = 3
 #: Points for an equal word, a changed word, and a word that one side lacks.
@@ -67,10 +67,15 @@ def _counter(wanted: np.ndarray):
     return count
 
 
+def _wanted(words: int, threshold: float) -> float:
+    """Least score of a match with an item of so many words."""
+    return threshold if words >= EDITED_WORDS else 1.0
+
+
 def _losses(words: int, threshold: float) -> int:
     """Points that an alignment with an item of so many words may lack to a perfect one. It has
     no more broken seeds than that, and no more words that only one side has."""
-    return int(MATCH * (1 - threshold) * words + 1e-6)
+    return int(MATCH * (1 - _wanted(words, threshold)) * words + 1e-6)
 
 
 def _shared(words: int, threshold: float) -> int:
@@ -93,6 +98,8 @@ def _aligner(items: list[tuple[int, np.ndarray]], seeds: np.ndarray, owners: np.
     """Matches of the items, given their seeds in ascending order, and the item and place of each."""
     losses = np.array([_losses(len(own), threshold) for _, own in items], dtype=np.int64)
     others = np.array([_shared(len(own), threshold) - 1 for _, own in items], dtype=np.int64)
+    single = sorted((int(own[0]), item) for item, own in items if len(own) == 1)
+    single_words = np.array([word for word, _ in single], dtype=np.uint64)
 
     def passages(words, found) -> Iterator[tuple[int, int, int]]:
         """Row, item and about the first word of each passage that shares enough seeds."""
@@ -111,11 +118,24 @@ def _aligner(items: list[tuple[int, np.ndarray]], seeds: np.ndarray, owners: np.
         near = inside & (pair[last] == pair) & (begin[last] - begin <= losses[item])
         yield from zip((pair[near] // max(1, len(items))).tolist(), item[near].tolist(), begin[near].tolist())
 
+    def single_matches(words, found) -> Iterator[tuple[int, int, int]]:
+        """Row, item and place of each item of one word, where a row has it first."""
+        hits = found(words.hashes)
+        row = np.searchsorted(words.bounds, hits, side="right") - 1
+        word = np.searchsorted(single_words, words.hashes[hits])
+        _, first = np.unique(row * max(1, len(single)) + word, return_index=True)
+        for r, place, k in zip(row[first].tolist(), hits[first].tolist(), word[first].tolist()):
+            while k < len(single) and single[k][0] == int(words.hashes[place]):
+                yield r, single[k][1], place
+                k += 1
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _finder(seeds)
+        found, found_single = _finder(seeds), _finder(single_words)
         for batch in batches:
             out = {}
             for words in words_of(batch.column(1), lower=True, word_bytes=LETTERS_AND_DIGITS):
+                for r, item, place in single_matches(words, found_single):
+                    out[int(words.first + r), item] = 1.0, int(words.bounds[r]) - place, 1
                 before, reach = None, 0
                 for r, k, begin in passages(words, found):
                     if (r, k) == before and begin <= reach:
@@ -124,27 +144,30 @@ def _aligner(items: list[tuple[int, np.ndarray]], seeds: np.ndarray, owners: np.
                     before, reach = (r, k), begin + len(own) // 2
                     passage = words.hashes[max(low, begin - losses[k]):min(high, reach + len(own) + losses[k])]
                     # No alignment scores better than the share of the item's words that occur at all.
-                    if np.isin(own, passage).mean() >= threshold:
+                    wanted = _wanted(len(own), threshold)
+                    if np.isin(own, passage).mean() >= wanted:
                         score = alignment(own, passage) / (MATCH * len(own))
-                        if score >= threshold:
+                        if score >= wanted:
                             found_at = int(words.first + r), item
-                            out[found_at] = max(out.get(found_at, (0, 0)), (score, min(0, int(low - begin))))
-            columns = list(zip(*((batch.column(0)[r].as_py(), item, score, -start)
-                                 for (r, item), (score, start) in out.items()))) or [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
-                                  names=["doc_id", "item_id", "score", "first_word"])
+                            out[found_at] = max(out.get(found_at, (0, 0, 0)), (score, min(0, int(low - begin)), len(own)))
+            columns = list(zip(*((batch.column(0)[r].as_py(), item, score, -start, size)
+                                 for (r, item), (score, start, size) in out.items()))) or [[]] * 5
+            types = pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+                                  names=["doc_id", "item_id", "score", "first_word", "item_words"])
 
     return align
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
                       block_bytes: int = 4 << 20) -> DataFrame:
-    """Each document and benchmark item it holds: doc_id, item_id, score, first_word.
+    """Each document and benchmark item it holds: doc_id, item_id, score, first_word, item_words.
 
     score is the alignment's share of a perfect one; rows reach `threshold`. first_word is about
     where the passage starts, in words of letters and digits, whose case doesn't count. A null
-    or empty document or item matches nothing; an item of fewer than four words isn't searched. Of
-    several texts with one item_id, the best match counts.
+    or empty document or item matches nothing. An item of fewer than four words matches only where all
+    its words follow one another; item_words tells such phrases, which ordinary texts hold too, from
+    whole questions. Of several texts with one item_id, the best match counts.
     Repeated documents return as often as they came. Other columns are ignored.
 
     The benchmark is taken in blocks of about `block_bytes`, each of which every task holds, so
@@ -159,7 +182,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
         items, runs = [], []
         for words in words_of(rows["text"].combine_chunks(), lower=True, word_bytes=LETTERS_AND_DIGITS):
             at, row, hashes = _runs(words)
-            for r in np.flatnonzero(np.diff(words.bounds) >= ITEM_WORDS):
+            for r in np.flatnonzero(np.diff(words.bounds) > 0):
                 runs.append((at[row == r] - words.bounds[r], hashes[row == r]))
                 items.append((rows["item_id"][int(words.first + r)].as_py(),
                               words.hashes[words.bounds[r]:words.bounds[r + 1]]))
@@ -174,7 +197,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
         seeds.sort()
         columns = [np.array([s[c] for s in seeds], dtype=t) for c, t in enumerate((np.uint64, np.int64, np.int64))]
         found.append(docs.mapInArrow(_aligner(items, *columns, threshold),
-                                     "doc_id long, item_id long, score double, first_word long"))
+                                     "doc_id long, item_id long, score double, first_word long, item_words long"))
     result = found[0]
     for other in found[1:]:
         result = result.union(other)
