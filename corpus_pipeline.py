@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferryline.llm.decontamination import benchmark_matches
+from ferryline.llm.decontamination import EDITED_WORDS, benchmark_matches
 from ferryline.llm.exact_duplicates import exact_duplicates
 from ferryline.llm.language import fit_languages, in_known_language
 from ferryline.llm.near_duplicates import near_duplicates
@@ -44,8 +44,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, exact or edited."""
-    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drops documents that hold a benchmark item, exact or edited. Items of fewer than four words are
+    phrases of ordinary texts, which stay."""
+    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).where(F.col("item_words") >= EDITED_WORDS)
     return docs.join(matches.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
