@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions import times
-from ferryline.operators.sequence import with_previous
+from ferryline.operators.ranking import nearest_rank
+from ferryline.operators.sequence import with_previous, with_running_max
 
 _GROUP = ["group_id", "topic", "partition"]
 
@@ -90,3 +91,34 @@ def catch_up_eta(commits: DataFrame, log: DataFrame, window_seconds: int = 3 * 3
     eta = F.when(F.col("lag") <= 0, F.lit(0.0)).when(F.col("commit_rate") > 0, F.col("lag") / F.col("commit_rate"))
     return (consumer_lag(commits, log).join(start, _GROUP).withColumn("commit_rate", rate)
             .select(*_GROUP, "lag", "commit_rate", eta.alias("eta_seconds")))
+
+
+def processing_waits(commits: DataFrame, log: DataFrame, bucket_offsets: int = 100_000) -> DataFrame:
+    """For each group and record of its topics, the microseconds from the record's timestamp to the
+    first commit beyond its offset (``wait_us``); null if there is none yet.
+
+    Records and commits are merged into one sequence from the highest offset down, in which the
+    earliest commit so far is the one that a record waited for. So no record meets all commits.
+    """
+    records = (log.select("topic", "partition", "offset", "timestamp")
+               .join(commits.select("group_id", "topic").distinct(), "topic")
+               .select(*_GROUP, (-F.col("offset")).alias("_back"), F.lit(0).alias("_commit"),
+                       "timestamp", F.lit(None).cast("bigint").alias("_ago")))
+    marks = (commits.groupBy(*_GROUP, "committed_offset").agg(F.min("commit_time").alias("commit_time"))
+             .select(*_GROUP, (-F.col("committed_offset")).alias("_back"), F.lit(1).alias("_commit"),
+                     F.lit(None).cast("timestamp").alias("timestamp"), (-F.unix_micros("commit_time")).alias("_ago")))
+    both = with_running_max(records.unionByName(marks), _GROUP, ["_back", "_commit"],
+                            times.floor_div(F.col("_back"), bucket_offsets), "_ago", "_earliest")
+    return (both.where("_commit = 0")
+            .select(*_GROUP, (-F.col("_back")).alias("offset"), "timestamp",
+                    (-F.col("_earliest") - F.unix_micros("timestamp")).alias("wait_us")))
+
+
+def delay_hourly(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Per group, topic and UTC hour of record time: records, how many of them were processed, and
+    exact nearest-rank percentiles of how long these waited."""
+    group = ["group_id", "topic", "hour"]
+    waits = processing_waits(commits, log).select("group_id", "topic", times.utc_hour(F.col("timestamp")).alias("hour"), "wait_us")
+    totals = waits.groupBy(*group).agg(F.count("*").alias("records"), F.count("wait_us").alias("processed"))
+    ranks = nearest_rank(waits, group, "wait_us", {"p50_us": 50, "p99_us": 99})
+    return totals.join(ranks, group, "left").select(*group, "records", "processed", "p50_us", "p99_us", F.col("max").alias("max_us"))

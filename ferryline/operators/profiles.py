@@ -8,6 +8,8 @@ every task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,34 @@ def profile_upsert(records: DataFrame, schema: T.StructType) -> DataFrame:
     return profiles_from_latest(latest_per_profile(with_profile_id(records)), schema)
 
 
+def net_changes(records: DataFrame, schema: T.StructType, since: datetime) -> DataFrame:
+    """How each profile differs from what it was at ``since``: ``op`` is insert, update or delete, and
+    ``changed`` names the fields of an update. Changes that were undone since then give no row.
+
+    Both states come from one aggregation, and only profiles with a newer record are decoded.
+    """
+    start = F.timestamp_micros(F.lit(round(since.timestamp() * times.MICROS_PER_SECOND)))
+    record = F.struct("timestamp", "offset", "partition", "value")
+    latest = (with_profile_id(records).groupBy("id")
+              .agg(F.max(record).alias("new"), F.max(F.when(F.col("timestamp") < start, record)).alias("old"))
+              .where(F.col("new.timestamp") >= start)
+              .select("id", F.col("new.value").isNotNull().alias("_is"), F.col("old.value").isNotNull().alias("_was"),
+                      decode_value(F.col("new.value"), schema).alias("_new"), decode_value(F.col("old.value"), schema).alias("_old")))
+    names = F.array(*[F.when(~F.col("_new")[f].eqNullSafe(F.col("_old")[f]), F.lit(f)) for f in PROFILE_FIELDS])
+    op = (F.when(F.col("_is") & ~F.col("_was"), "insert").when(~F.col("_is") & F.col("_was"), "delete")
+          .when(F.col("_is") & (F.size("_names") > 0), "update"))
+    return (latest.withColumn("_names", F.array_compact(names)).withColumn("op", op).where(F.col("op").isNotNull())
+            .select("id", "op", F.when(F.col("op") == "update", F.col("_names")).alias("changed"),
+                    *[F.when(F.col("_is"), F.col("_new")[f]).alias(f) for f in PROFILE_FIELDS]))
+
+
+def change_records(changes: DataFrame, topic: str) -> DataFrame:
+    """Net changes as topic records keyed by profile id: the full profile, or a tombstone for a delete."""
+    image = F.to_json(F.struct("id", *PROFILE_FIELDS), {"ignoreNullFields": "false"})
+    return changes.select(F.col("id").cast("string").alias("key"), F.when(F.col("op") != "delete", image).alias("value"),
+                          F.lit(topic).alias("topic"))
+
+
 _POSITION = ["timestamp", "offset", "partition"]
 
 

@@ -103,6 +103,11 @@ def consumer_catch_up_eta(spark: SparkSession, root: str) -> DataFrame:
     return consumers.catch_up_eta(tables.committed_offsets(spark, root), tables.topic_log(spark, root))
 
 
+def consumer_delay_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """How long records waited per hour until each consumer group had processed them."""
+    return consumers.delay_hourly(tables.committed_offsets(spark, root), tables.topic_log(spark, root))
+
+
 # Reference SQL (DuckDB, session time zone UTC) stating what each report returns.
 
 PARTITION_STATS_SQL = """
@@ -247,3 +252,18 @@ WITH c AS (SELECT *, epoch_us((SELECT max(commit_time) FROM committed_offsets))
            FROM latest l JOIN start s USING (group_id, topic, "partition") LEFT JOIN ends USING (topic, "partition"))
 SELECT *, CASE WHEN lag <= 0 THEN 0.0 WHEN commit_rate > 0 THEN lag / commit_rate END AS eta_seconds FROM r
 """
+
+CONSUMER_DELAY_HOURLY_SQL = """
+WITH f AS (SELECT group_id, topic, "partition", committed_offset,
+                  min(min(commit_time)) OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_offset DESC) AS done
+           FROM committed_offsets GROUP BY group_id, topic, "partition", committed_offset),
+     r AS (SELECT group_id, l.topic, "partition", "offset", "timestamp"
+           FROM topic_log l JOIN (SELECT DISTINCT group_id, topic FROM committed_offsets) g ON l.topic = g.topic),
+     w AS (SELECT r.group_id, r.topic, date_trunc('hour', r."timestamp") AS hour, epoch_us(done) - epoch_us(r."timestamp") AS wait
+           FROM r ASOF LEFT JOIN f ON r.group_id = f.group_id AND r.topic = f.topic AND r."partition" = f."partition"
+                                      AND r."offset" < f.committed_offset),
+     h AS (SELECT group_id, topic, hour, count(*) AS records, count(wait) AS processed,
+                  list(wait ORDER BY wait) FILTER (WHERE wait IS NOT NULL) AS waits FROM w GROUP BY ALL)
+SELECT group_id, topic, hour, records, processed, waits[(processed * 50 + 99) // 100] AS p50_us,
+       waits[(processed * 99 + 99) // 100] AS p99_us, waits[processed] AS max_us FROM h
+"""

@@ -1,6 +1,7 @@
 """Merges that go on where an earlier run stopped, and the table of curated events, on small
 made-up messages and records."""
 
+import json
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -119,3 +120,27 @@ def test_end_to_end_latency_counts_each_stop(spark, log):
 def test_commits_follow_the_records_read(log):
     got = consumers.next_commits(log(_record("k", "v", 4, 2, "t"), _record("k", "v", 7, 2, "t")), "g").first()
     assert (got.group_id, got.topic, got.partition, got.committed_offset) == ("g", "t", 2, 8)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_net_changes_turn_old_profiles_into_new_ones(spark, data_root, folder):
+    records, schema = profiles.profile_records(tables.topic_log(spark, f"{data_root}/{folder}")), declared_schema(PROFILE)
+    since = datetime(2026, 3, 9, tzinfo=timezone.utc)
+
+    def state(rows):
+        return {r.id: tuple(r)[2:] for r in profiles.profile_upsert(rows, schema).collect()}
+
+    old, new = state(records.where(F.unix_micros("timestamp") < int(since.timestamp()) * 1_000_000)), state(records)
+    changes = profiles.net_changes(records, schema, since)
+    got = {r.id: (r.op, r.changed, tuple(r)[3:]) for r in changes.collect()}
+    wanted = {}
+    for k in old.keys() | new.keys():
+        if k not in old:
+            wanted[k] = "insert", None, new[k]
+        elif k not in new:
+            wanted[k] = "delete", None, (None,) * 6
+        elif old[k] != new[k]:
+            wanted[k] = "update", [f for f, a, b in zip(profiles.PROFILE_FIELDS, old[k], new[k]) if a != b], new[k]
+    assert got == wanted and len(got) == changes.count()
+    sent = {int(r.key): r.value and tuple(json.loads(r.value).values())[1:] for r in profiles.change_records(changes, "t").collect()}
+    assert sent == {k: None if op == "delete" else fields for k, (op, _, fields) in wanted.items()}
