@@ -75,6 +75,27 @@ def test_relay_join_matches_every_record(spark, envelopes, tmp_path):
     assert offsets == [0, 1, 2, 3]
 
 
+def test_relay_join_compares_a_repeated_payload_only_nearby(spark, envelopes, tmp_path):
+    # One made-up payload that comes again and again for 17 hours.
+    sent, published = [7 * n for n in range(150)], [11 * n for n in range(95)]
+    log = [(bytearray(b"k"), bytearray(b"null"), "quick-messages", 0, m, START + timedelta(minutes=m), 0) for m in sent]
+    spark.createDataFrame(log, tables.TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log"))
+    envelopes(*[_envelope(m, m, "null") for m in published]).coalesce(1).write.parquet(str(tmp_path / "subscription"))
+    checkpoint = str(tmp_path / "checkpoint")
+    stream_jobs.relay_join_stream(read_stream(spark, str(tmp_path / "log"), tables.TOPIC_RECORD_SCHEMA),
+                                  read_stream(spark, str(tmp_path / "subscription"), tables.ENVELOPE_SCHEMA),
+                                  str(tmp_path / "matches"), checkpoint)
+    got = sorted((r.offset, int(r.messageId)) for r in spark.read.parquet(str(tmp_path / "matches")).collect())
+    assert got == [(s, p) for s in sent for p in published if s - 2 < p <= s + 60]
+
+    join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
+    for side in ("left", "right"):
+        state = (spark.read.format("statestore").option("operatorId", join.operatorId).option("batchId", 0)
+                 .option("joinSide", side).load(checkpoint))
+        compared = [r["count"] for r in state.groupBy("key").count().collect()]
+        assert len(compared) > 3 and max(compared) < 60
+
+
 def test_loading_nothing_leaves_no_file(spark, envelopes, tmp_path):
     assert jobs.ingest(envelopes(), str(tmp_path / "table")) == 0
     assert not (tmp_path / "table").exists()
