@@ -26,7 +26,7 @@ from ferryline.operators import ingest as ingest_ops
 from ferryline.operators import publish as publish_ops
 from ferryline.sources import sinks, tables
 from ferryline.sources.named_tables import append_once
-from ferryline.sources.workspace import folder_bytes, path_exists, saved
+from ferryline.sources.workspace import path_exists, saved
 
 log = logging.getLogger("ferryline")
 
@@ -178,13 +178,26 @@ def compact(spark: SparkSession, table: str, target: str, file_bytes: int = 512
     """Rewrite a table folder of many small files as a new folder with files of about
     ``file_bytes``, without a shuffle; partition folders become plain columns.
 
-    The old folder stays as it is, so a failure midway loses and doubles nothing. Readers
-    move to the new one when this returns.
+    Spark packs the files by their size, so a task reads about ``file_bytes`` at most however large
+    the table is, also where large files lie beside many small ones. The old folder stays as it is, so
+    a failure midway loses and doubles nothing. Readers move to the new one when this returns.
     """
-    files = max(1, -(-folder_bytes(spark, table) // file_bytes))
-    rows = spark.read.parquet(table)
-    rows.coalesce(files).write.parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    schema = spark.read.parquet(table).schema
+    packing = _same_settings(spark)
+    packing.conf.set("spark.sql.files.maxPartitionBytes", str(int(file_bytes)))
+    packing.conf.set("spark.sql.files.openCostInBytes", "0")
+    packing.conf.set("spark.sql.files.minPartitionNum", "1")
+    packing.read.schema(schema).parquet(table).write.parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def _same_settings(spark: SparkSession) -> SparkSession:
+    """A session of its own with the settings of another, to change some for one job only."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
 
 
 def _session() -> SparkSession:

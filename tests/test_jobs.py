@@ -67,3 +67,13 @@ def test_compaction_keeps_rows_in_fewer_files(spark, tmp_path):
     got = jobs.compact(spark, str(tmp_path / "small"), str(tmp_path / "large"))
     assert len(got.inputFiles()) == 1 < len(spark.read.parquet(str(tmp_path / "small")).inputFiles())
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, rows.collect()))
+
+
+def test_compaction_shares_large_files_among_tasks(spark, tmp_path):
+    table, rows = str(tmp_path / "mixed"), 24_060
+    for part in (spark.range(0, 24_000, 1, 4), spark.range(24_000, rows, 1, 60)):
+        part.select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.mode("append").parquet(table)
+    got = jobs.compact(spark, table, str(tmp_path / "large"), file_bytes=600_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "large").glob("*.parquet")]
+    assert 1 < len(sizes) < 10 and max(sizes) < 800_000
+    assert (got.count(), got.select("id").distinct().count()) == (rows, rows)
